@@ -36,11 +36,9 @@ def payload_id(endpoint: Column, source_key: Column) -> Column:
     return F.sha2(F.concat_ws("\u001f", endpoint, source_key.cast("string")), 256)
 
 
-def to_outbox(df: DataFrame, endpoint: Column | str, source_key: Column | str, body: Column | str = "body") -> DataFrame:
+def to_outbox(df: DataFrame, endpoint: Column, source_key: Column | str, body: Column | str = "body") -> DataFrame:
     """Outbox rows (payload_id, endpoint, source_key, body) for a payload frame."""
-    ep = F.lit(endpoint) if isinstance(endpoint, str) and "/" in endpoint else F.col(endpoint) if isinstance(
-        endpoint, str) else endpoint
     key = F.col(source_key) if isinstance(source_key, str) else source_key
     b = F.col(body) if isinstance(body, str) else body
-    return df.select(payload_id(ep, key).alias("payload_id"), ep.alias("endpoint"),
+    return df.select(payload_id(endpoint, key).alias("payload_id"), endpoint.alias("endpoint"),
                      key.cast("string").alias("source_key"), b.alias("body"))
