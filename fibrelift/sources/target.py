@@ -107,16 +107,23 @@ class Target:
             F.col("elements").isNotNull())
 
     def current_pages(self, endpoint: Column | None = None) -> DataFrame:
-        """One row per (endpoint, page): the latest usable fetch, ties broken by the greater body."""
+        """One row per (endpoint, page): the latest usable fetch, ties broken by the greater body.
+
+        Each body is parsed once: its element array is computed in one projection and carried through
+        the aggregation, which keeps only usable fetches (``max`` skips the NULL of an unusable one).
+        """
         r = self.responses.where((F.col("method") == "GET") & (F.col("status") == 200))
         if endpoint is not None:
             r = r.where(endpoint)
-        r = r.where(parses(F.col("body")))
-        r = r.where(element_array(F.col("body"), F.col("endpoint")).isNotNull())
-        win = F.max(F.struct("fetched_at", "body")).alias("w")
-        return (r.groupBy("endpoint", "page").agg(win)
+        r = r.select("endpoint", "page", "fetched_at", "body",
+                     element_array(F.col("body"), F.col("endpoint")).alias("elements"),
+                     parses(F.col("body")).alias("valid"))
+        usable = F.when(F.col("valid") & F.col("elements").isNotNull(),
+                        F.struct("fetched_at", "body", "elements"))
+        return (r.groupBy("endpoint", "page").agg(F.max(usable).alias("w"))
+                .where(F.col("w").isNotNull())
                 .select("endpoint", "page", F.col("w.fetched_at").alias("fetched_at"),
-                        element_array(F.col("w.body"), F.col("endpoint")).alias("elements")))
+                        F.col("w.elements").alias("elements")))
 
     def elements(self, endpoint: Column | None = None) -> DataFrame:
         """Every element of the current pages: endpoint, pos, page, idx, id, name, element."""
