@@ -12,7 +12,7 @@ from fibrelift.functions.columns import (code_normal_form, generate_ports, iso_c
 from fibrelift.operators.compare import compare_keys, near_flag
 from fibrelift.operators.lookup import first_per_key
 from fibrelift.operators.payload import empty_array, json_body, null
-from fibrelift.operators.reshape import nest_children, ordered_page
+from fibrelift.operators.reshape import ordered_page
 from fibrelift.sources.inventory import Inventory
 from fibrelift.sources.target import CTOS
 
@@ -75,42 +75,56 @@ def box_port_layout(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("p.name").alias("port_name"), F.col("p.type").alias("port_type"), "splitter_type", "balancing")
 
 
-def _port_payload(p):
+def _port_payload(i):
+    """The payload of generated port ``i`` of a splitter: 0 is the input, 1..n the outputs."""
     return F.struct(F.lit(False).alias("connector"), F.lit(False).alias("fusion"), null("bigint").alias("id"),
-                    p["name"].alias("name"), null().alias("portConnected"), null().alias("reservationCode"),
-                    F.lit("AVAILABLE").alias("status"), p["type"].alias("type"), null().alias("networkComponent"))
+                    F.when(i == 0, F.lit("input 0")).otherwise(F.concat(F.lit("output "), i.cast("string")))
+                    .alias("name"),
+                    null().alias("portConnected"), null().alias("reservationCode"), F.lit("AVAILABLE").alias("status"),
+                    F.when(i == 0, F.lit("INPUT")).otherwise(F.lit("OUTPUT")).alias("type"),
+                    null().alias("networkComponent"))
+
+
+def _splitter_payload(s):
+    n = s["salidas"]
+    outputs = F.coalesce(F.greatest(n, F.lit(0)), F.lit(0))
+    return F.struct(
+        null("bigint").alias("id"), F.lit("").alias("address"), splitter_balancing(n).alias("balancing"),
+        F.lit(1).alias("connectorType"), F.lit(True).alias("connectorized"), s["splitter_code"].alias("name"),
+        F.lit(0).alias("latitude"), F.lit(0).alias("longitude"), F.lit("ACCESS").alias("level"),
+        F.lit("MANUAL").alias("origin"), splitter_type(n).alias("type"), s["splitter_code"].alias("visibleName"),
+        F.transform(F.sequence(F.lit(0), outputs), _port_payload).alias("ports"))
 
 
 def cto_payloads(inv: Inventory, run_ts: datetime | None = None) -> DataFrame:
-    """One box payload per distinct code, nesting its splitters (by id) and their generated ports."""
+    """One box payload per distinct code, nesting its splitters (by id) and their generated ports.
+
+    Only the small (id, code, outlet count) of each splitter is gathered per box, sorted by id, with
+    the counts computed in the same aggregation; the ports are generated once, while the payload is
+    serialised.
+    """
     boxes = deduped_boxes(inv)
     splitters = splitters_by_box(inv).join(boxes.select("id_nap"), "id_nap", "left_semi")
-    splitter_struct = [
-        null("bigint").alias("id"), F.lit("").alias("address"), splitter_balancing("salidas").alias("balancing"),
-        F.lit(1).alias("connectorType"), F.lit(True).alias("connectorized"), F.col("splitter_code").alias("name"),
-        F.lit(0).alias("latitude"), F.lit(0).alias("longitude"), F.lit("ACCESS").alias("level"),
-        F.lit("MANUAL").alias("origin"), splitter_type("salidas").alias("type"),
-        F.col("splitter_code").alias("visibleName"),
-        F.transform(generate_ports("salidas"), _port_payload).alias("ports"),
-        port_count("salidas").alias("_ports"),
-    ]
-    nested = nest_children(boxes, splitters, "id_nap", ["id_splitter"], splitter_struct, "splitters")
+    per_box = (splitters.groupBy(F.col("id_nap").alias("s_nap"))
+               .agg(F.sort_array(F.collect_list(F.struct("id_splitter", "splitter_code", "salidas"))).alias("sp"),
+                    F.count(F.lit(1)).alias("n_splitters"), F.sum(port_count("salidas")).alias("n_ports")))
+    t = boxes.join(per_box, boxes["id_nap"] == per_box["s_nap"], "left")
+    sp = F.coalesce(F.col("sp"), F.array().cast(per_box.schema["sp"].dataType))
     lat = lenient_number("latitude_text")
     lon = lenient_number("longitude_text")
-    splitters_out = F.transform("splitters", lambda s: s.dropFields("_ports"))
     body = F.struct(
         null("bigint").alias("id"), F.lit("").alias("address"), null().alias("connectorType"),
         F.lit(iso_created_date(run_ts)).alias("createdDate"), null().alias("lastModifiedDate"),
         F.lit("AIR_POLE").alias("installation"), lat.alias("latitude"), lon.alias("longitude"),
         F.col("codigo").alias("name"), F.col("comentario").alias("note"), F.lit("PENDING").alias("operationalStatus"),
         F.lit("MANUAL").alias("origin"), F.lit("").alias("referencePoint"), F.lit("ACTIVE").alias("status"),
-        F.lit(CTO_TYPE).alias("type"), empty_array().alias("sensors"), splitters_out.alias("splitters"))
-    ports_total = F.aggregate("splitters", F.lit(0), lambda acc, s: acc + s["_ports"])
+        F.lit(CTO_TYPE).alias("type"), empty_array().alias("sensors"),
+        F.transform(sp, _splitter_payload).alias("splitters"))
     gate = inv.target.project_id().isNotNull()
-    return nested.where(gate).select(
+    return t.where(gate).select(
         "id_nap", F.col("codigo").alias("name"), lat.alias("latitude"), lon.alias("longitude"),
-        F.col("comentario").alias("note"), F.size("splitters").cast("int").alias("splitter_count"),
-        ports_total.cast("int").alias("port_count"), json_body(body).alias("body"))
+        F.col("comentario").alias("note"), F.coalesce("n_splitters", F.lit(0)).cast("int").alias("splitter_count"),
+        F.coalesce("n_ports", F.lit(0)).cast("int").alias("port_count"), json_body(body).alias("body"))
 
 
 def build_ctos(spark: SparkSession, data_dir: str, run_ts: datetime | None = None) -> DataFrame:

@@ -90,10 +90,17 @@ def latest_answers(answers: DataFrame, key: str = "request_key") -> DataFrame:
 
 
 class Target:
-    """Snapshots of the target's collections, derived from the response log."""
+    """Snapshots of the target's collections, derived from the response log.
 
-    def __init__(self, responses: DataFrame):
+    The log is parsed once per ``Target``: every collection, lookup and the project id are read from one
+    element table. When the session names a checkpoint folder, that table is checkpointed there (its
+    lineage cut), so a job that looks at several collections parses each page body once and survives the
+    loss of an executor without re-parsing.
+    """
+
+    def __init__(self, responses: DataFrame, materialize: bool = True):
         self.responses = responses
+        self.materialize = materialize
 
     # ---- pages -------------------------------------------------------------------------------
 
@@ -125,8 +132,22 @@ class Target:
                 .select("endpoint", "page", F.col("w.fetched_at").alias("fetched_at"),
                         F.col("w.elements").alias("elements")))
 
+    @cached_property
+    def snapshot(self) -> DataFrame:
+        """Every element of every collection, parsed once (and checkpointed when the cluster allows)."""
+        e = self.parse_elements()
+        spark = e.sparkSession
+        if self.materialize and spark.sparkContext.getCheckpointDir():
+            e = e.checkpoint(eager=True)
+        return e
+
     def elements(self, endpoint: Column | None = None) -> DataFrame:
         """Every element of the current pages: endpoint, pos, page, idx, id, name, element."""
+        e = self.snapshot
+        return e if endpoint is None else e.where(endpoint)
+
+    def parse_elements(self, endpoint: Column | None = None) -> DataFrame:
+        """Parse the current pages into element rows (the plan behind ``snapshot``)."""
         pages = self.current_pages(endpoint)
         counts = pages.select("endpoint", "page", F.size("elements").alias("n"))
         order = Window.partitionBy("endpoint").orderBy(F.col("page").asc_nulls_first()).rowsBetween(
