@@ -50,6 +50,9 @@ ELEMENT_SCHEMAS: dict[str, str] = {
 # The field each collection is looked up by (its natural key towards the source).
 NAME_FIELDS: dict[str, str] = {ONU_TYPES: "model", OLTS: "ipAddress"}
 
+# Collections read in several branches of one job; parsed once per Target.
+_LARGE = {"ctos", "onus"}
+
 _ENVELOPE = "struct<items:array<string>,content:array<string>>"
 _KEY_FIELDS = "struct<id:bigint,name:string,model:string,ipAddress:string>"
 
@@ -92,15 +95,16 @@ def latest_answers(answers: DataFrame, key: str = "request_key") -> DataFrame:
 class Target:
     """Snapshots of the target's collections, derived from the response log.
 
-    The log is parsed once per ``Target``: every collection, lookup and the project id are read from one
-    element table. When the session names a checkpoint folder, that table is checkpointed there (its
-    lineage cut), so a job that looks at several collections parses each page body once and survives the
-    loss of an executor without re-parsing.
+    Only the pages of the collections a job uses are parsed. The large nested collections (boxes and
+    terminals) are parsed once per ``Target``; when the session names a checkpoint folder they are
+    checkpointed there (lineage cut), so a job that reads them in several branches parses each page
+    body once and survives the loss of an executor without re-parsing.
     """
 
     def __init__(self, responses: DataFrame, materialize: bool = True):
         self.responses = responses
         self.materialize = materialize
+        self._parsed: dict[str, DataFrame] = {}
 
     # ---- pages -------------------------------------------------------------------------------
 
@@ -135,16 +139,19 @@ class Target:
     @cached_property
     def snapshot(self) -> DataFrame:
         """Every element of every collection, parsed once (and checkpointed when the cluster allows)."""
-        e = self.parse_elements()
-        spark = e.sparkSession
-        if self.materialize and spark.sparkContext.getCheckpointDir():
-            e = e.checkpoint(eager=True)
+        return self._materialized(self.parse_elements())
+
+    def _materialized(self, e: DataFrame) -> DataFrame:
+        if self.materialize and e.sparkSession.sparkContext.getCheckpointDir():
+            return e.checkpoint(eager=True)
         return e
 
     def elements(self, endpoint: Column | None = None) -> DataFrame:
-        """Every element of the current pages: endpoint, pos, page, idx, id, name, element."""
-        e = self.snapshot
-        return e if endpoint is None else e.where(endpoint)
+        """Every element of the current pages: endpoint, pos, page, idx, id, name, element.
+
+        With an endpoint predicate only the matching pages are parsed.
+        """
+        return self.snapshot if endpoint is None else self.parse_elements(endpoint)
 
     def parse_elements(self, endpoint: Column | None = None) -> DataFrame:
         """Parse the current pages into element rows (the plan behind ``snapshot``)."""
@@ -169,17 +176,33 @@ class Target:
 
     @cached_property
     def first_project(self) -> DataFrame:
-        """At most one row: the id of the first project (lowest pos)."""
-        e = self.elements(F.col("endpoint") == PROJECTS)
-        return e.where(F.col("id").isNotNull()).agg(F.min_by("id", "pos").alias("project_id")).where(
+        """At most one row: the id of the first project (first page, NULL page first, then index).
+
+        The first element needs no global positions, so this reads the projects pages alone.
+        """
+        pages = self.current_pages(F.col("endpoint") == PROJECTS)
+        e = pages.select("page", F.posexplode("elements").alias("idx", "element"))
+        e = e.select("page", "idx", F.from_json("element", _KEY_FIELDS)["id"].alias("id"))
+        order = F.struct(F.col("page").isNotNull(), F.col("page"), F.col("idx"))
+        return e.where(F.col("id").isNotNull()).agg(F.min_by("id", order).alias("project_id")).where(
             F.col("project_id").isNotNull())
 
+    @cached_property
+    def project_id_value(self) -> int | None:
+        """The first project's id, looked up once (a single value, fetched to the driver)."""
+        row = self.first_project.first()
+        return None if row is None else int(row["project_id"])
+
     def project_id(self) -> Column:
-        """The first project's id as a scalar subquery (NULL when the target has no project)."""
-        return self.first_project.scalar()
+        """The first project's id as a literal (NULL when the target has no project).
+
+        As a literal it folds into every gate and lets endpoint filters reach the Parquet scan.
+        """
+        return F.lit(self.project_id_value).cast("bigint")
 
     def project_endpoint(self, suffix: str) -> Column:
-        return F.concat(F.lit(PROJECTS + "/"), self.project_id().cast("string"), F.lit("/" + suffix))
+        pid = self.project_id_value
+        return F.lit(None).cast("string") if pid is None else F.lit(f"{PROJECTS}/{pid}/{suffix}")
 
     def endpoint_of(self, collection: str) -> Column:
         if collection in (CTOS, ONUS):
@@ -188,11 +211,21 @@ class Target:
 
     def collection(self, collection: str) -> DataFrame:
         """Typed elements of one collection: pos, the declared fields, and ``element`` (raw JSON text)."""
-        e = self.elements(F.col("endpoint") == self.endpoint_of(collection))
+        e = self._collection_elements(collection)
         parsed = F.from_json("element", ELEMENT_SCHEMAS[collection])
         fields = _field_names(ELEMENT_SCHEMAS[collection])
         return e.select("pos", *[parsed[f].alias(f) for f in fields], "element")
 
+    def _collection_elements(self, collection: str) -> DataFrame:
+        """Element rows of one collection. The large nested ones (boxes, terminals) are parsed once per
+        ``Target`` and checkpointed, because jobs read them in several branches."""
+        if collection in _LARGE:
+            if collection not in self._parsed:
+                self._parsed[collection] = self._materialized(
+                    self.parse_elements(F.col("endpoint") == self.endpoint_of(collection)))
+            return self._parsed[collection]
+        return self.parse_elements(F.col("endpoint") == self.endpoint_of(collection))
+
     def first_by(self, collection: str, key: str, value_cols: list[str]) -> DataFrame:
         """Per non-NULL key value, the fields of its first element (lowest pos) and how many share it."""
         c = self.collection(collection).where(F.col(key).isNotNull())
