@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fibrelift.plans.activations import activation_rows
 from fibrelift.plans.fibers import STAGES, mac_outcomes
-from fibrelift.plans.network import terminal_box_codes
+from fibrelift.plans.network import with_box_codes
 from fibrelift.plans.terminals import catalog_models, target_box_names
 from fibrelift.sources.inventory import Inventory
 from fibrelift.sources.target import ONUS
@@ -19,8 +19,7 @@ def readiness(inv: Inventory) -> DataFrame:
     The fibre status of a target terminal depends only on its name, so it is taken from the per-MAC
     outcome of the fibre match; every lookup side is reduced to one row per key before its join.
     """
-    r = inv["reservation_onu"].select("id_reservation_onu", "mac", "onu_type_name")
-    boxes = terminal_box_codes(inv).select(F.col("id_reservation_onu").alias("b_id"), "box_code")
+    r = inv["reservation_onu"].select("id_reservation_onu", "mac", "onu_type_name", "id_cross_port")
     names = target_box_names(inv).select(F.col("name").alias("t_box"), F.lit(True).alias("_box"))
     models = catalog_models(inv).select(F.col("model").alias("c_model"), F.lit(True).alias("_model"))
     onus = (inv.target.collection(ONUS).where(F.col("name").isNotNull()).select(F.col("name").alias("o_name"))
@@ -28,7 +27,7 @@ def readiness(inv: Inventory) -> DataFrame:
     fiber = mac_outcomes(inv).select(F.col("mac").alias("f_mac"), "rank")
     act = (activation_rows(inv).where(F.col("olt_id").isNotNull() & F.col("service_package_id").isNotNull())
            .select(F.col("id_reservation_onu").alias("a_id")).distinct().withColumn("_act", F.lit(True)))
-    t = (r.join(boxes, r["id_reservation_onu"] == boxes["b_id"], "left")
+    t = (with_box_codes(inv, r)
          .join(names, F.col("box_code") == names["t_box"], "left")
          .join(models, F.col("onu_type_name") == models["c_model"], "left")
          .join(onus, F.col("mac") == onus["o_name"], "left")

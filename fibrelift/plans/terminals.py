@@ -12,7 +12,7 @@ from fibrelift.operators.compare import compare_keys, near_flag
 from fibrelift.operators.lookup import first_per_key
 from fibrelift.operators.payload import json_body, null
 from fibrelift.operators.reshape import filter_keys, split_list
-from fibrelift.plans.network import terminal_box_codes
+from fibrelift.plans.network import with_box_codes
 from fibrelift.sources.inventory import Inventory
 from fibrelift.sources.target import CTOS, ONU_TYPES, ONUS
 
@@ -36,14 +36,12 @@ def onu_payloads(inv: Inventory, run_ts: datetime | None = None) -> DataFrame:
     target repeats the terminal, as importing box by box does.
     """
     r = inv["reservation_onu"].select("id_reservation_onu", "id_usuarios", "onu_type_name", "mac", "latitude",
-                                      "longitude")
-    boxes = terminal_box_codes(inv).where(F.col("box_code").isNotNull()).select(
-        F.col("id_reservation_onu").alias("b_id"), "box_code")
+                                      "longitude", "id_cross_port")
     u = inv["usuarios"].select(F.col("id_usuarios").alias("u_id"), F.col("direccion").alias("address"))
     catalog = catalog_models(inv).select(F.col("model").alias("c_model"), "type_id")
     ctos = inv.target.collection(CTOS).where(F.col("name").isNotNull()).select(
         F.col("pos").alias("cto_pos"), F.col("name").alias("cto_name"))
-    t = (r.join(boxes, r["id_reservation_onu"] == boxes["b_id"])
+    t = (with_box_codes(inv, r).where(F.col("box_code").isNotNull())
          .join(catalog, F.col("onu_type_name") == catalog["c_model"])
          .join(ctos, F.col("box_code") == ctos["cto_name"])
          .join(u, F.col("id_usuarios") == u["u_id"], "left"))
@@ -70,11 +68,11 @@ def build_onus(spark: SparkSession, data_dir: str, run_ts: datetime | None = Non
 
 def onu_rejects(inv: Inventory) -> DataFrame:
     """Every terminal the terminal import does not send, with the first reason it fails."""
-    r = inv["reservation_onu"].select("id_reservation_onu", "mac", F.col("onu_type_name").alias("model"))
-    boxes = terminal_box_codes(inv).select(F.col("id_reservation_onu").alias("b_id"), "box_code")
+    r = inv["reservation_onu"].select("id_reservation_onu", "mac", F.col("onu_type_name").alias("model"),
+                                      "id_cross_port")
     names = target_box_names(inv).select(F.col("name").alias("t_name"), F.lit(True).alias("box_in_target"))
     models = catalog_models(inv).select(F.col("model").alias("c_model"), F.lit(True).alias("model_known"))
-    t = (r.join(boxes, r["id_reservation_onu"] == boxes["b_id"], "left")
+    t = (with_box_codes(inv, r)
          .join(names, F.col("box_code") == names["t_name"], "left")
          .join(models, F.col("model") == models["c_model"], "left"))
     reason = (F.when(F.col("box_code").isNull(), F.lit("NO_BOX"))
