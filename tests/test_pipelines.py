@@ -176,3 +176,20 @@ def test_cto_payload_ports_match_port_layout(spark, data_root):
         "id_splitter")
     flat_set = {(r["id_nap"], r["sname"], r["port_index"], r["port_name"], r["port_type"]) for r in flat.collect()}
     assert nested == flat_set
+
+
+def test_report_run_writes_every_report(spark, data_root, scratch_dir):
+    from datetime import datetime, timezone
+
+    from fibrelift.plans.reports import SUBSCRIBER_LABELS, report_run
+
+    inv = Inventory.parquet(spark, f"{data_root}/sf0.001")
+    ts = datetime(2026, 11, 2, 6, 0, 0, tzinfo=timezone.utc)
+    summary = {r["report"]: r for r in report_run(inv, scratch_dir, ts).collect()}
+    assert set(summary) == {"customers", "fiber_paths", "target_onus", "subscribers"}
+    assert summary["subscribers"]["folder"] == "subscribers_2026-11-02-07-00-00"
+    sub = read_csv(spark, os.path.join(scratch_dir, summary["subscribers"]["folder"]))
+    assert sub.columns == SUBSCRIBER_LABELS
+    assert sub.count() == summary["subscribers"]["data_rows"]
+    customers = read_csv(spark, os.path.join(scratch_dir, summary["customers"]["folder"]))
+    assert customers.count() == inv["usuarios"].count()
