@@ -193,3 +193,39 @@ def test_report_run_writes_every_report(spark, data_root, scratch_dir):
     assert sub.count() == summary["subscribers"]["data_rows"]
     customers = read_csv(spark, os.path.join(scratch_dir, summary["customers"]["folder"]))
     assert customers.count() == inv["usuarios"].count()
+
+
+def test_audit_log_holds_no_secret(spark, data_root):
+    from fibrelift.plans.run import audit_rows
+
+    inv = Inventory.parquet(spark, f"{data_root}/sf0.001")
+    secrets = set()
+    for table, cols in [("olt", ["password", "enable_password", "comunidad_read", "comunidad_write"]),
+                        ("usuarios", ["pppoe_password"]), ("reservation_onu", ["wifi_password"])]:
+        for r in inv[table].select(*cols).collect():
+            secrets.update(v for v in r if v and len(v) >= 4)
+    assert secrets
+    text = " ".join(str(v) for r in audit_rows(inv).select("request", "response", "detail").collect() for v in r
+                    if v is not None)
+    leaked = [s for s in secrets if f'"{s}"' in text]
+    assert leaked == []
+
+
+def test_migration_run_resumes_without_resending(spark, data_root, scratch_dir):
+    from fibrelift.plans.run import run_migration
+
+    inv = Inventory.parquet(spark, f"{data_root}/sf0.001")
+
+    def half(method, endpoint, body):
+        # Accepts every other payload by a stable property of its text.
+        return (201, "{}") if len(body) % 2 == 0 else (503, None)
+
+    def accept_all(method, endpoint, body):
+        return 201, "{}"
+
+    first = {r["stage"]: r for r in run_migration(inv, scratch_dir, half).collect()}
+    second = {r["stage"]: r for r in run_migration(inv, scratch_dir, accept_all).collect()}
+    for stage, r in first.items():
+        assert r["sent"] == r["payloads"]
+        assert second[stage]["payloads"] == r["payloads"]
+        assert second[stage]["sent"] == r["payloads"] - r["acknowledged"]
