@@ -160,6 +160,21 @@ def test_box_pages_are_disjoint_and_complete(spark, data_root):
     assert len(seen) == len(set(seen)) == total
 
 
+def test_deep_pages_number_the_sorted_table(spark):
+    from fibrelift.operators.reshape import ordered_page
+
+    # Sparse keys with a NULL and a string column; the numbered path is forced with top_k_rows=0.
+    keys = [None] + [k * 7 + (k % 3) for k in range(0, 300)]
+    df = spark.createDataFrame([(k, None if k is None else f"v{k}") for k in keys], "k bigint, v string")
+    expected = sorted(keys, key=lambda k: (k is not None, k or 0))
+    for limit, offset in [(25, 0), (40, 130), (1, 300), (500, 0), (10, 301), (10, 295), (300, 1)]:
+        got = ordered_page(df, ["k"], limit, offset, top_k_rows=0).orderBy("rank").collect()
+        top = ordered_page(df, ["k"], limit, offset).orderBy("rank").collect()
+        want = [(i, k) for i, k in enumerate(expected)][offset:offset + limit]
+        assert [(r["rank"], r["k"]) for r in got] == want
+        assert got == top
+
+
 def test_cto_payload_ports_match_port_layout(spark, data_root):
     from fibrelift.plans.boxes import box_port_layout, build_ctos
 
