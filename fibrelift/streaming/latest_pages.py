@@ -4,7 +4,8 @@ The response log is read as a stream, in any order. Per (endpoint, page) the str
 usable fetch in its state (an aggregation with no watermark: every answer of a migration falls in one
 day and none may be dropped as late). Each micro-batch upserts the pages it changed into a versioned
 page table, so the final table equals the batch result over the whole log, and a restart from the
-checkpoint resumes where it stopped.
+checkpoint resumes where it stopped. The state holds one body per page (the latest usable one, needed
+to break ties on equal fetch times), so it is as large as the current snapshot, not the log.
 """
 
 from __future__ import annotations
@@ -52,24 +53,46 @@ def table_versions(spark: SparkSession, table_path: str) -> list[int]:
     return sorted(out)
 
 
+def _version_path(table_path: str, version: int) -> str:
+    return f"{table_path}/v={version:012d}"
+
+
 def read_page_table(spark: SparkSession, table_path: str, before: int | None = None) -> DataFrame:
     """The latest complete version of the page table (optionally the latest one before an epoch)."""
     versions = [v for v in table_versions(spark, table_path) if before is None or v < before]
     if not versions:
         return spark.createDataFrame([], PAGE_SCHEMA)
-    return spark.read.schema(PAGE_SCHEMA).parquet(f"{table_path}/v={versions[-1]:012d}")
+    return spark.read.schema(PAGE_SCHEMA).parquet(_version_path(table_path, versions[-1]))
 
 
 def _upsert(table_path: str):
+    """The micro-batch writer: each epoch writes version ``v=<epoch>`` of the page table.
+
+    Versions this stream run wrote itself are deleted once a newer one has been built from them: when
+    epoch e starts, epoch e - 1 is committed, so only the version e reads (for a replay of e) and the
+    one e writes are kept. Storage stays at about two copies of the page table however long the
+    stream runs.
+    """
+    written: list[int] = []
+
     def run(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
+        base = [v for v in table_versions(spark, table_path) if v < epoch_id]
         current = read_page_table(spark, table_path, before=epoch_id)
         keys = batch.select(F.col("endpoint").alias("_e"), F.col("page").alias("_p"))
         kept = current.join(keys, (current["endpoint"] == keys["_e"]) & current["page"].eqNullSafe(keys["_p"]),
                             "left_anti")
         merged = kept.unionByName(batch.select("endpoint", "page", "fetched_at", "elements"))
         # A replayed epoch rewrites its own version, so the upsert is idempotent.
-        merged.write.mode("overwrite").parquet(f"{table_path}/v={epoch_id:012d}")
+        merged.write.mode("overwrite").parquet(_version_path(table_path, epoch_id))
+        if epoch_id not in written:
+            written.append(epoch_id)
+        if base:
+            fs, _ = _fs(spark, table_path)
+            for v in [v for v in written if v < base[-1]]:
+                fs.delete(spark._jvm.org.apache.hadoop.fs.Path(_version_path(table_path, v)), True)
+                written.remove(v)
+
     return run
 
 

@@ -149,6 +149,22 @@ def test_stream_restart_converges_to_batch(spark, data_root, scratch_dir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_stream_keeps_few_table_versions(spark, data_root, scratch_dir):
+    from fibrelift.streaming.latest_pages import (latest_pages_batch, read_page_table, start_latest_pages,
+                                                  table_versions)
+
+    responses = spark.read.schema(schema_of("api_responses")).parquet(f"{data_root}/odd/api_responses.parquet")
+    src = os.path.join(scratch_dir, "src")
+    responses.repartition(5).write.parquet(src)
+    table, ckpt = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "ckpt")
+    start_latest_pages(spark, src, table, ckpt, max_files_per_trigger=1).awaitTermination()
+    assert len([f for f in os.listdir(os.path.join(ckpt, "commits")) if f.isdigit()]) >= 3
+    assert 1 <= len(table_versions(spark, table)) <= 2
+    got = read_page_table(spark, table)
+    want = latest_pages_batch(responses)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_box_pages_are_disjoint_and_complete(spark, data_root):
     from fibrelift.plans.boxes import box_page, dedupe_box_codes
 
