@@ -8,7 +8,6 @@ import json
 import math
 import re
 
-import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -183,3 +182,74 @@ def test_terminal_payloads_match_row_by_row_reading(spark, data_root, data_set):
         g = got[key]
         assert g[:4] == w[:4] and g[6] == w[6], key
         assert all(math.isclose(a, b, rel_tol=1e-12, abs_tol=0.0) for a, b in zip(g[4:6], w[4:6])), key
+
+
+def nonempty(v):
+    return v is not None and v not in ("", "0")
+
+
+@pytest.mark.parametrize("data_set", DATA_SETS)
+def test_activations_match_row_by_row_reading(spark, data_root, data_set):
+    from fibrelift.plans.activations import DEFAULT_CROSSWALK, build_activations
+
+    folder = f"{data_root}/{data_set}"
+    responses = table(folder, "api_responses")
+    olts_t = snapshot(responses, "ispmanager/olt")
+    packages = snapshot(responses, "ispmanager/servicepackage")
+    services = snapshot(responses, "ispmanager/internet-service")
+    users = {u["id_usuarios"]: u for u in table(folder, "usuarios").to_dict("records")}
+    olt_ip = {o["id_olt"]: o["ip"] for o in table(folder, "olt").to_dict("records")}
+    plan_of = {}
+    for p in table(folder, "onu_profile").to_dict("records"):
+        if p["name"] is not None:
+            plan_of[p["id_onu_profile"]] = min(plan_of.get(p["id_onu_profile"], p["name"]), p["name"])
+    crosswalk = {(plan, ip): (data, voice) for plan, ip, data, voice in DEFAULT_CROSSWALK}
+
+    def first(elements, key, value):
+        return next((e for e in elements if value is not None and field(e, key) == value), None)
+
+    want = {}
+    if project_id(responses) is not None:
+        for t in table(folder, "reservation_onu").to_dict("records"):
+            u = users.get(t["id_usuarios"])
+            if u is None:
+                continue
+            plan, ip = plan_of.get(t["id_onu_profile"]), olt_ip.get(t["id_olt"])
+            telephony = nonempty(t["tel_number1"]) or nonempty(t["tel_number2"])
+            package = plan
+            if (plan, ip) in crosswalk and plan is not None and ip is not None:
+                package = crosswalk[(plan, ip)][1 if telephony else 0]
+            pkg = first(packages, "name", package)
+            service = first(services, "id", field(pkg, "internetServiceId"))
+            bridge = field(service, "bridgeService")
+            router_mode = not (isinstance(bridge, dict) and bridge.get("enabled") is True)
+            line = 1 if nonempty(t["tel_number1"]) else 2 if nonempty(t["tel_number2"]) else None
+            want[t["id_reservation_onu"]] = {
+                "id_usuarios": t["id_usuarios"], "contract": u["n_cliente"], "plan": plan, "package_name": package,
+                "olt_id": field(first(olts_t, "ipAddress", ip), "id"), "service_package_id": field(pkg, "id"),
+                "router_mode": router_mode,
+                "description": ((u["nombre"] or "") + " " + (u["apellido"] or ""))[:30],
+                "tel_number": t[f"tel_number{line}"] if line else None,
+                "tel_password": t[f"tel_pwd{line}"] if line else None,
+                "_router": {"authentication": "AUTO", "password": u["pppoe_password"],
+                            "username": u["pppoe_username"]} if router_mode else None,
+                "_ssid": t["wifi_ssid"],
+            }
+
+    got = {row["id_reservation_onu"]: row.asDict() for row in build_activations(spark, folder).collect()}
+    assert want and any(w["tel_number"] for w in want.values()) and any(w["olt_id"] for w in want.values())
+    assert set(got) == set(want)
+    for key, w in want.items():
+        g = got[key]
+        assert {k: g[k] for k in w if not k.startswith("_")} == {k: v for k, v in w.items()
+                                                                 if not k.startswith("_")}, key
+        body = json.loads(g["body"])
+        assert body["contract"] == w["contract"] and body["oltId"] == w["olt_id"], key
+        assert body["servicePackageId"] == w["service_package_id"] and body["osNumber"] is None, key
+        assert body["router"] == w["_router"], key
+        if w["router_mode"]:
+            assert body["wifi"]["ssid2G"] == w["_ssid"], key
+        else:
+            assert body["wifi"] is None, key
+        line = {"password": w["tel_password"], "telNumber": w["tel_number"], "username": w["tel_number"]}
+        assert body["telephonies"] == ([line] if w["tel_number"] is not None else []), key
