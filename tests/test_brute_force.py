@@ -21,6 +21,11 @@ def table(folder, name):
     return df.astype(object).where(df.notna(), None)
 
 
+def records(folder, name):
+    """Rows as dicts with Python values (integers stay integers next to NULLs)."""
+    return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+
+
 def leading_number(text):
     if text is None:
         return 0.0
@@ -253,3 +258,46 @@ def test_activations_match_row_by_row_reading(spark, data_root, data_set):
             assert body["wifi"] is None, key
         line = {"password": w["tel_password"], "telNumber": w["tel_number"], "username": w["tel_number"]}
         assert body["telephonies"] == ([line] if w["tel_number"] is not None else []), key
+
+
+@pytest.mark.parametrize("data_set", DATA_SETS)
+def test_box_payloads_match_row_by_row_reading(spark, data_root, data_set):
+    from fibrelift.plans.boxes import build_ctos
+
+    folder = f"{data_root}/{data_set}"
+    responses = table(folder, "api_responses")
+    naps = records(folder, "nap")
+    outlets = records(folder, "nap_salidas")
+    trunks = records(folder, "troncales_nap")
+    splitters = records(folder, "splitter")
+
+    kept = {}
+    for n in naps:
+        if n["codigo"] not in kept or n["id_nap"] < kept[n["codigo"]]["id_nap"]:
+            kept[n["codigo"]] = n
+    want = {}
+    if project_id(responses) is not None:
+        for n in kept.values():
+            box_outlets = {o["id_nap_salidas"] for o in outlets
+                           if o["id_nap"] == n["id_nap"] and o["id_nap"] is not None}
+            cabinets = {t["id_armarios"] for t in trunks
+                        if t["id_nap_salidas"] in box_outlets and t["id_armarios"] is not None}
+            mine = sorted((s for s in splitters if s["id_armario"] in cabinets), key=lambda s: s["id_splitter"])
+            layout = []
+            for s in mine:
+                outs = s["salidas"] if s["salidas"] is not None and s["salidas"] >= 1 else 0
+                layout.append((s["codigo"], "SPLITTER_1X" + (str(s["salidas"]) if s["salidas"] is not None else "2"),
+                               "BALANCING_50x50" if s["salidas"] == 2 else None,
+                               ["input 0"] + [f"output {i}" for i in range(1, outs + 1)]))
+            want[n["id_nap"]] = (n["codigo"], leading_number(n["latitude"]), leading_number(n["longitude"]),
+                                 n["comentario"], len(layout), sum(len(x[3]) for x in layout), layout)
+
+    got = {}
+    for row in build_ctos(spark, folder).collect():
+        body = json.loads(row["body"])
+        layout = [(s["name"], s["type"], s["balancing"], [p["name"] for p in s["ports"]]) for s in body["splitters"]]
+        assert body["name"] == row["name"] and body["note"] == row["note"]
+        got[row["id_nap"]] = (row["name"], row["latitude"], row["longitude"], row["note"], row["splitter_count"],
+                              row["port_count"], layout)
+    assert want and any(w[4] == 0 for w in want.values()) and any(w[4] > 1 for w in want.values())
+    assert got == want
