@@ -53,6 +53,9 @@ NAME_FIELDS: dict[str, str] = {ONU_TYPES: "model", OLTS: "ipAddress"}
 # Collections read in several branches of one job; parsed once per Target.
 _LARGE = {"ctos", "onus"}
 
+# Grouping key of a page: whether it is NULL, and its number (0 when NULL). Both are never NULL.
+_PAGE_KEYS = ("_null_page", "_page_key")
+
 _ENVELOPE = "struct<items:array<string>,content:array<string>>"
 _KEY_FIELDS = "struct<id:bigint,name:string,model:string,ipAddress:string>"
 
@@ -123,18 +126,29 @@ class Target:
         Each body is parsed once: its element array is computed in one projection and carried through
         the aggregation, which keeps only usable fetches (``max`` skips the NULL of an unusable one).
         """
+        return self._keyed_pages(endpoint).drop(*_PAGE_KEYS)
+
+    def _keyed_pages(self, endpoint: Column | None = None) -> DataFrame:
+        """``current_pages`` grouped on a non-NULL page key (is the page NULL, page or 0).
+
+        Joining later on the same plain key columns lets Spark reuse the aggregation's partitioning, so
+        the element rows of a page are never shuffled again (a NULL-safe join on ``page`` would hash a
+        derived key and move every element).
+        """
         r = self.responses.where((F.col("method") == "GET") & (F.col("status") == 200))
         if endpoint is not None:
             r = r.where(endpoint)
-        r = r.select("endpoint", "page", "fetched_at", "body",
+        r = r.select("endpoint", F.col("page").isNull().alias("_null_page"),
+                     F.coalesce(F.col("page"), F.lit(0).cast("bigint")).alias("_page_key"), "fetched_at", "body",
                      element_array(F.col("body"), F.col("endpoint")).alias("elements"),
                      parses(F.col("body")).alias("valid"))
         usable = F.when(F.col("valid") & F.col("elements").isNotNull(),
                         F.struct("fetched_at", "body", "elements"))
-        return (r.groupBy("endpoint", "page").agg(F.max(usable).alias("w"))
+        return (r.groupBy("endpoint", *_PAGE_KEYS).agg(F.max(usable).alias("w"))
                 .where(F.col("w").isNotNull())
-                .select("endpoint", "page", F.col("w.fetched_at").alias("fetched_at"),
-                        F.col("w.elements").alias("elements")))
+                .select("endpoint", *_PAGE_KEYS,
+                        F.when(~F.col("_null_page"), F.col("_page_key")).alias("page"),
+                        F.col("w.fetched_at").alias("fetched_at"), F.col("w.elements").alias("elements")))
 
     @cached_property
     def snapshot(self) -> DataFrame:
@@ -155,18 +169,21 @@ class Target:
 
     def parse_elements(self, endpoint: Column | None = None) -> DataFrame:
         """Parse the current pages into element rows (the plan behind ``snapshot``)."""
-        pages = self.current_pages(endpoint)
-        counts = pages.select("endpoint", "page", F.size("elements").alias("n"))
-        order = Window.partitionBy("endpoint").orderBy(F.col("page").asc_nulls_first()).rowsBetween(
-            Window.unboundedPreceding, -1)
-        offsets = counts.select(F.col("endpoint").alias("o_endpoint"), F.col("page").alias("o_page"),
+        pages = self._keyed_pages(endpoint)
+        counts = pages.select("endpoint", *_PAGE_KEYS, F.size("elements").alias("n"))
+        # NULL page first, then pages in ascending order.
+        order = (Window.partitionBy("endpoint").orderBy(F.col("_null_page").desc(), F.col("_page_key"))
+                 .rowsBetween(Window.unboundedPreceding, -1))
+        offsets = counts.select(F.col("endpoint").alias("o_endpoint"), F.col("_null_page").alias("o_null_page"),
+                                F.col("_page_key").alias("o_page_key"),
                                 F.coalesce(F.sum("n").over(order), F.lit(0)).alias("offset"))
-        exploded = pages.select("endpoint", "page", F.posexplode("elements").alias("idx", "element"))
+        exploded = pages.select("endpoint", *_PAGE_KEYS, "page", F.posexplode("elements").alias("idx", "element"))
         keys = F.from_json("element", _KEY_FIELDS)
         name = (F.when(F.col("endpoint") == ONU_TYPES, keys["model"])
                 .when(F.col("endpoint") == OLTS, keys["ipAddress"])
                 .otherwise(keys["name"]))
-        on = (F.col("endpoint") == F.col("o_endpoint")) & F.col("page").eqNullSafe(F.col("o_page"))
+        on = ((F.col("endpoint") == F.col("o_endpoint")) & (F.col("_null_page") == F.col("o_null_page"))
+              & (F.col("_page_key") == F.col("o_page_key")))
         return (exploded.join(offsets, on)
                 .select("endpoint", (F.col("offset") + F.col("idx")).alias("pos"), "page",
                         F.col("idx").cast("int").alias("idx"), keys["id"].alias("id"), name.alias("name"),
