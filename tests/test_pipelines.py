@@ -50,6 +50,21 @@ def test_snapshot_keeps_latest_usable_fetch_per_page(spark):
     assert [(r["pos"], r["page"], r["idx"], r["id"]) for r in onus] == [(0, None, 0, 9)]
 
 
+def test_snapshot_orders_null_page_first_and_keeps_page_zero_apart(spark):
+    ep = "ospmanager/projects/7/ctos"
+    log = [
+        PROJECT,
+        answer(1, ep, 2, '{"items": [{"id": 30, "name": "P2"}]}'),
+        answer(2, ep, 0, '[{"id": 10, "name": "P0"}, {"id": 11, "name": "P0b"}]'),
+        answer(3, ep, None, '{"content": [{"id": 1, "name": "N"}]}'),
+        answer(4, ep, -1, '[{"id": 5, "name": "M1"}]'),
+        answer(5, ep, None, '[{"id": 2, "name": "N-older"}]', status=200, method="POST"),
+    ]
+    inv = Inventory.rows(spark, {"api_responses": rows("api_responses", *log)})
+    got = sorted((r["pos"], r["page"], r["id"]) for r in inv.target.elements(F.col("endpoint") == ep).collect())
+    assert got == [(0, None, 1), (1, -1, 5), (2, 0, 10), (3, 0, 11), (4, 2, 30)]
+
+
 def test_snapshot_without_project_gives_no_payloads(spark):
     from fibrelift.plans.services import olt_payloads
 
