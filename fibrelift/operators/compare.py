@@ -26,16 +26,20 @@ def near_flag(compared: DataFrame, key: str, norm: Column, status: str = "status
               out: str = "near", one_sided: tuple[str, str] = ("SOURCE_ONLY", "TARGET_ONLY")) -> DataFrame:
     """True on a one-sided row when the other side holds a different key with the same normal form.
 
-    Presence per normal form is aggregated first (one row per form), so a form shared by many keys is
-    combined map-side, then joined back once.
+    Presence per normal form (a string; NULL forms are one group) is aggregated first, one row per
+    form, so a form shared by many keys is combined map-side. The form is carried as two non-NULL
+    columns (is it NULL, form or ''), and the join back uses them as plain keys, so the per-form side
+    keeps the aggregation's partitioning and is not shuffled a second time.
     """
     s_only, t_only = one_sided
-    c = compared.withColumn("_norm", norm)
-    sides = (c.groupBy("_norm").agg(
+    c = compared.select("*", norm.isNull().alias("_norm_null"), F.coalesce(norm, F.lit("")).alias("_norm_key"))
+    sides = (c.groupBy("_norm_null", "_norm_key").agg(
         F.max(F.col("_in_s").isNotNull()).alias("_form_in_s"),
-        F.max(F.col("_in_t").isNotNull()).alias("_form_in_t")))
+        F.max(F.col("_in_t").isNotNull()).alias("_form_in_t"))
+        .select(F.col("_norm_null").alias("_f_null"), F.col("_norm_key").alias("_f_key"), "_form_in_s", "_form_in_t"))
     out_col = (F.when(F.col(status) == s_only, F.coalesce(F.col("_form_in_t"), F.lit(False)))
                .when(F.col(status) == t_only, F.coalesce(F.col("_form_in_s"), F.lit(False)))
                .otherwise(F.lit(False)))
-    return (c.join(sides, c["_norm"].eqNullSafe(sides["_norm"]), "left").drop(sides["_norm"])
-            .withColumn(out, out_col).drop("_norm", "_form_in_s", "_form_in_t"))
+    on = (F.col("_norm_null") == F.col("_f_null")) & (F.col("_norm_key") == F.col("_f_key"))
+    return (c.join(sides, on, "left").withColumn(out, out_col)
+            .drop("_norm_null", "_norm_key", "_f_null", "_f_key", "_form_in_s", "_form_in_t"))
