@@ -66,3 +66,16 @@ def test_stamps():
     ts = datetime(2026, 11, 2, 6, 0, 0, tzinfo=timezone.utc)
     assert C.run_stamp(ts) == "2026-11-02-07-00-00"
     assert C.iso_created_date(ts) == "2026-11-02T06:00:00.000Z"
+
+
+def test_near_flag_groups_forms_and_null_forms(spark):
+    from fibrelift.operators.compare import compare_keys, near_flag
+
+    # Keys whose form is their upper-cased text; '' and NULL keys have a NULL form.
+    src = spark.createDataFrame([("aa",), ("bb",), ("",), ("cc",)], "k string")
+    tgt = spark.createDataFrame([("AA",), ("cc",), (None,), ("dd",)], "k string")
+    form = F.when(F.col("k") != "", F.upper("k"))
+    got = {(r["k"], r["status"], r["near"]) for r in near_flag(compare_keys(src, tgt, "k"), "k", form).collect()}
+    assert got == {("aa", "SOURCE_ONLY", True), ("AA", "TARGET_ONLY", True), ("bb", "SOURCE_ONLY", False),
+                   ("cc", "BOTH", False), ("dd", "TARGET_ONLY", False), ("", "SOURCE_ONLY", True),
+                   (None, "TARGET_ONLY", True)}
