@@ -8,6 +8,9 @@ the response log and in the payloads is UTC.
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -40,11 +43,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and persisted intermediate tables.
 
     Jobs that persist an outbox, a snapshot or streaming state write below it, so the data survives the
-    loss of any executor. The setting belongs to the cluster; a job never invents a local folder.
+    loss of any executor. The setting belongs to the cluster: a job on a cluster without it stops here. A
+    single-machine session (``local[N]``), whose tasks all share one disk, gets a scratch folder instead.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        root = tempfile.mkdtemp(prefix="fibrelift-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
