@@ -7,6 +7,7 @@ object is made for a word. Bytes are enough: all separators are ASCII.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +33,17 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(factors, dtype=np.uint64)
 
 
+def row_runs(texts: pa.Array, most_bytes: int = 8 << 20) -> Iterator[tuple[int, int]]:
+    """Runs of rows whose texts have ``most_bytes`` together; a longer text is a run of its own."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    at = 0
+    while at < len(texts):
+        before = ends[at - 1] if at else 0
+        to = max(at + 1, int(np.searchsorted(ends, before + most_bytes, side="right")))
+        yield at, to
+        at = to
+
+
 class Words(NamedTuple):
     """``hashes`` and byte limits of all words; the words of text i are ``first[i]`` to ``first[i + 1]``."""
 
