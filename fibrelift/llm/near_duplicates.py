@@ -161,10 +161,10 @@ def _remaining_links(members: DataFrame, roots: DataFrame, sets: DataFrame) -> D
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(id, text_key, n_shingles, component_id, kept) for every row of ``docs``.
+    """(id, text_key, n_shingles, component, component_id, kept) for every row of ``docs``.
 
     ``component_id`` is the smallest id that links lead to, the row's own included; ``kept`` marks the rows
-    that have that id. A text without words is linked with nothing and kept. A NULL id counts as larger than
+    that have that id. ``component`` names the class itself, also where ids are NULL. A text without words is linked with nothing and kept. A NULL id counts as larger than
     all others. Rows that repeat an id and text are all marked alike. ``text_key`` is ``text_key(text)``.
     """
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).withColumn("text_key", text_key(F.col("text")))
@@ -185,9 +185,23 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     placed = distinct.select("set_id", "first_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     smallest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    ids = placed.join(smallest, "root").select("set_id", "component_id")
+    ids = placed.join(smallest, "root").select("set_id", F.col("root").alias("component"), "component_id")
     found = features.drop("bands").join(ids, "set_id", "left").withColumn("component_id", F.when(F.col("set_id").isNull(), F.col("id")).otherwise(F.col("component_id")))
-    return found.select("id", "text_key", "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+    return found.select("id", "text_key", "n_shingles", "component", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row of each class of near copies, with unchanged columns: the one with the smallest id.
+
+    Texts without words are in no class and stay. Of rows that repeat both id and text, one stays.
+    """
+    classes = written(near_duplicates(docs, doc_id, text).where("component is not null"), "near-classes")
+    place = F.struct(F.col("id").isNull(), "id", "text_key")
+    first = classes.groupBy("component").agg(F.min(place).alias("first"))
+    copies = classes.join(first, "component").where(place != F.col("first")).select(F.col("id").alias("copy_id"), F.col("text_key").alias("copy_key")).distinct()
+    packed = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"), text_key(F.col(text)).alias("text_key"))
+    left = packed.join(copies, F.col("id").eqNullSafe(F.col("copy_id")) & (F.col("text_key") == F.col("copy_key")), "left_anti")
+    return left.dropDuplicates(["id", "text_key"]).select(*with_results("row", docs, {}))
 
 
 def text_key(text: Column) -> Column:
