@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # fraction (or a bare fraction), optional exponent, after any leading white space.
 _LEADING_NUMBER = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
 # A coordinate stored cleanly: optional minus, digits, optional fraction.
-_CLEAN_COORDINATE = r"^-?[0-9]+(\.[0-9]+)?$"
+_CLEAN_COORDINATE = r"^-?[0-9]+(\.[0-9]+)?\z"
 # Characters removed from a VLAN name before it is sent: digits, space, @ . ; - and double quote.
 _VLAN_NAME_JUNK = r'[0-9 @.;\-"]'
 
@@ -143,7 +143,7 @@ def output_port_key(port_name: Column | str) -> Column:
 
 def trailing_number(c: Column | str) -> Column:
     """The integer at the very end of a text after a space ('SP output port 12' gives 12)."""
-    d = F.regexp_extract(col_of(c), r" ([0-9]+)$", 1)
+    d = F.regexp_extract(col_of(c), r" ([0-9]+)\z", 1)
     return F.when(d != "", d.try_cast("int"))
 
 

@@ -191,19 +191,68 @@ def test_box_pages_are_disjoint_and_complete(spark, data_root):
     assert len(seen) == len(set(seen)) == total
 
 
-def test_deep_pages_number_the_sorted_table(spark):
+def test_pages_at_every_depth(spark):
     from fibrelift.operators.reshape import ordered_page
 
-    # Sparse keys with a NULL and a string column; the numbered path is forced with top_k_rows=0.
+    # Sparse keys with a NULL and a string column.
     keys = [None] + [k * 7 + (k % 3) for k in range(0, 300)]
     df = spark.createDataFrame([(k, None if k is None else f"v{k}") for k in keys], "k bigint, v string")
     expected = sorted(keys, key=lambda k: (k is not None, k or 0))
     for limit, offset in [(25, 0), (40, 130), (1, 300), (500, 0), (10, 301), (10, 295), (300, 1)]:
-        got = ordered_page(df, ["k"], limit, offset, top_k_rows=0).orderBy("rank").collect()
-        top = ordered_page(df, ["k"], limit, offset).orderBy("rank").collect()
-        want = [(i, k) for i, k in enumerate(expected)][offset:offset + limit]
-        assert [(r["rank"], r["k"]) for r in got] == want
-        assert got == top
+        got = ordered_page(df, ["k"], limit, offset).orderBy("rank").collect()
+        assert [(r["rank"], r["k"]) for r in got] == [(i, k) for i, k in enumerate(expected)][offset:offset + limit]
+    many = spark.range(0, 2_000_000, 1, 9).select((F.col("id") * 7919 % 2_000_003).alias("k")).where("k < 1999990")
+    first = many.where("k < 1234567").count()
+    page = ordered_page(many, ["k"], 500, first).orderBy("rank").collect()
+    assert [r["rank"] for r in page] == list(range(first, first + 500))
+    assert page[0]["k"] >= 1234567 and [r["k"] for r in page] == sorted(r["k"] for r in page)
+
+
+def test_pages_stream_from_a_file_and_from_a_folder(spark, data_root, scratch_dir):
+    from fibrelift.plans.target_io import snapshot_latest_pages
+
+    log = spark.read.parquet(f"{data_root}/sf0.001/api_responses.parquet")
+    log.repartition(5).write.parquet(f"{scratch_dir}/api_responses.parquet")
+    rows = [sorted(snapshot_latest_pages(spark, d).collect(), key=str) for d in (f"{data_root}/sf0.001", scratch_dir)]
+    assert rows[0] and rows[0] == rows[1]
+
+
+def test_a_fingerprint_challenge_is_answered_and_not_an_acknowledgement(spark):
+    from fibrelift.operators.delivery import answer_challenges
+
+    def target(method, endpoint, body):  # asks for a made-up fingerprint until it is sent
+        return 200, '{"id": 1}' if "ab:c1" in body else '{"fingerprint": "ab:c1"}'
+
+    body = '{"ssh":{"fingerprint":null,"user":"u"}}'
+    outbox = to_outbox(spark.createDataFrame([(1, body)], "id long, body string"), F.lit("ispmanager/olt"), "id")
+    first = deliver(outbox, target, partitions=1).cache()
+    assert acknowledged(first).count() == 0
+    again = answer_challenges(outbox, first)
+    assert again.first()["body"] == '{"ssh":{"fingerprint":"ab:c1","user":"u"}}'
+    assert acknowledged(first.unionByName(deliver(again, target, partitions=1))).count() == 1
+
+
+def test_terminal_dump_has_the_keys_of_the_first_record(spark, scratch_dir):
+    from fibrelift.plans.reports import report_run
+
+    get = lambda endpoint, body: {"fetched_at": datetime(2026, 1, 1), "method": "GET", "endpoint": endpoint, "page": None,
+                                  "request_key": None, "status": 200, "body": body}
+    project = get("ospmanager/projects", '{"items":[{"id":7,"name":"p"}]}')
+    onus = get("ospmanager/projects/7/onus", '[{"name":"a","id":1,"state":"on"},{"name":"b","id":2}]')
+    table = lambda *rows: Inventory.frames(spark, {"api_responses": spark.createDataFrame(
+        [tuple(r[f] for f in schema_of("api_responses").names) for r in rows], schema_of("api_responses"))})
+    row = report_run(table(project, onus), scratch_dir, reports=("target_onus",)).first()
+    lines = spark.read.text(f"{scratch_dir}/{row['folder']}").collect()
+    assert sorted(r["value"] for r in lines if r["value"][:4] != "name") == ["a,1,on", "b,2,"]
+    assert any(r["value"] == "name,id,state" for r in lines)
+    assert report_run(table(onus), scratch_dir, reports=("target_onus",)).count() == 0
+
+
+def test_a_line_break_at_the_end_is_no_end(spark):
+    from fibrelift.functions.columns import _CLEAN_COORDINATE
+
+    rows = spark.createDataFrame([("-25.5",), ("-25.5\n",)], "v string").select(F.col("v").rlike(_CLEAN_COORDINATE)).collect()
+    assert [r[0] for r in rows] == [True, False]
 
 
 def test_cto_payload_ports_match_port_layout(spark, data_root):
