@@ -18,7 +18,7 @@ from fibrelift.sources.schemas import schema_of
 from fibrelift.sources.target import element_array, parses
 
 # An object fetched by its id is no page, so no endpoint counts as ending in one.
-_PAGED = F.lit("")
+_PAGED = ""
 
 PAGE_SCHEMA = "endpoint string, page bigint, fetched_at timestamp, elements bigint"
 
@@ -26,10 +26,10 @@ PAGE_SCHEMA = "endpoint string, page bigint, fetched_at timestamp, elements bigi
 def usable_page_updates(responses: DataFrame) -> DataFrame:
     """Aggregate usable fetches per page to the latest one (ties: greater body) and count its elements."""
     usable = responses.where((F.col("method") == "GET") & (F.col("status") == 200) & parses(F.col("body"))
-                             & element_array(F.col("body"), _PAGED).isNotNull())
+                             & element_array(F.col("body"), F.lit(_PAGED)).isNotNull())
     latest = usable.groupBy("endpoint", "page").agg(F.max(F.struct("fetched_at", "body")).alias("w"))
     return latest.select("endpoint", "page", F.col("w.fetched_at").alias("fetched_at"),
-                         F.size(element_array(F.col("w.body"), _PAGED)).cast("bigint").alias("elements"))
+                         F.size(element_array(F.col("w.body"), F.lit(_PAGED))).cast("bigint").alias("elements"))
 
 
 def latest_pages_batch(responses: DataFrame) -> DataFrame:
