@@ -3,7 +3,7 @@
 A payload is built as a Spark struct and serialised with ``to_json`` keeping nulls, because the target
 expects every field, null or not. An *outbox* row is what one POST will send: a stable ``payload_id``
 (derived from endpoint and source key, so a rerun recognises what was already sent), the endpoint, the
-source key and the body.
+source key, the key in the target's log and the body.
 """
 
 from __future__ import annotations
@@ -36,9 +36,14 @@ def payload_id(endpoint: Column, source_key: Column) -> Column:
     return F.sha2(F.concat_ws("\u001f", endpoint, source_key.cast("string")), 256)
 
 
-def to_outbox(df: DataFrame, endpoint: Column, source_key: Column | str, body: Column | str = "body") -> DataFrame:
-    """Outbox rows (payload_id, endpoint, source_key, body) for a payload frame."""
+def to_outbox(df: DataFrame, endpoint: Column, source_key: Column | str, body: Column | str = "body",
+              request_key: Column | str | None = None) -> DataFrame:
+    """Outbox rows (payload_id, endpoint, source_key, request_key, body) for a payload frame.
+
+    ``request_key`` is the key under which the target's log lists the answer, by default the source key.
+    """
     key = F.col(source_key) if isinstance(source_key, str) else source_key
     b = F.col(body) if isinstance(body, str) else body
+    logged = key if request_key is None else F.col(request_key) if isinstance(request_key, str) else request_key
     return df.select(payload_id(endpoint, key).alias("payload_id"), endpoint.alias("endpoint"),
-                     key.cast("string").alias("source_key"), b.alias("body"))
+                     key.cast("string").alias("source_key"), logged.cast("string").alias("request_key"), b.alias("body"))

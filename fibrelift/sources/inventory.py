@@ -12,7 +12,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fibrelift.sources.schemas import PRIMARY_KEYS, SOURCE_SCHEMAS, schema_of
+from fibrelift.sources.planning import EXTRA_SCHEMAS, flat_table, raw_schema
+from fibrelift.sources.schemas import LOG_COLUMNS, PRIMARY_KEYS, SOURCE_SCHEMAS, schema_of
 
 
 class Inventory:
@@ -36,29 +37,31 @@ class Inventory:
     def jdbc(cls, spark: SparkSession, url: str, properties: dict[str, str],
              table_names: dict[str, str] | None = None, num_partitions: int = 64,
              bounds: dict[str, tuple[int, int]] | None = None) -> Inventory:
-        """Tables read straight from the planning database.
+        """Tables read straight from the planning database, with its separate tables joined in.
 
-        Tables with a numeric primary key and known bounds are read in ``num_partitions`` parallel
-        range scans on that key; the others are small and read in one scan. Only the declared columns
-        are selected, so the database never ships unused columns.
+        Every table with a numeric key is read in ``num_partitions`` parallel range scans on that key. Its
+        bounds are looked up unless they are given. Only the declared columns are selected, so the database
+        never ships unused columns.
         """
         names = table_names or {}
         bounds = bounds or {}
 
-        def read(name: str) -> DataFrame:
-            schema = schema_of(name)
-            cols = ", ".join(f.name for f in schema.fields)
-            query = f"(SELECT {cols} FROM {names.get(name, name)}) AS t"
-            options = dict(properties)
-            key = PRIMARY_KEYS.get(name)
-            if key and name in bounds:
-                low, high = bounds[name]
-                options.update(partitionColumn=key, lowerBound=str(low), upperBound=str(high),
-                               numPartitions=str(num_partitions))
-            df = spark.read.format("jdbc").option("url", url).option("dbtable", query).options(**options).load()
+        def load(query: str, **options: str) -> DataFrame:
+            return spark.read.format("jdbc").options(**{**properties, "url": url, "dbtable": query, **options}).load()
+
+        def raw(name: str) -> DataFrame:
+            schema = raw_schema(name)
+            table, key = names.get(name, name), PRIMARY_KEYS.get(name) or (schema[0].name if name in EXTRA_SCHEMAS else None)
+            query = f"(SELECT {', '.join(schema.fieldNames())} FROM {table}) t"
+            options = {}
+            if key:
+                low, high = bounds.get(name) or load(f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table}) t").first()
+                if low is not None:
+                    options = dict(partitionColumn=key, lowerBound=str(low), upperBound=str(high), numPartitions=str(num_partitions))
+            df = load(query, **options)
             return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
-        return cls(spark, read)
+        return cls(spark, lambda name: flat_table(name, raw))
 
     @classmethod
     def frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> Inventory:
@@ -86,6 +89,11 @@ class Inventory:
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name)
 
+    def with_answers(self, answers: DataFrame) -> Inventory:
+        """The same tables, with ``answers`` appended to the response log."""
+        log = self.table("api_responses").unionByName(answers.select(*LOG_COLUMNS))
+        return Inventory(self.spark, lambda name: log if name == "api_responses" else self._reader(name))
+
     @cached_property
     def target(self):
         from fibrelift.sources.target import Target

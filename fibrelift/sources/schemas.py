@@ -48,8 +48,23 @@ SOURCE_SCHEMAS: dict[str, str] = {
         "fetched_at TIMESTAMP, method STRING, endpoint STRING, page BIGINT, request_key STRING, status INT, "
         "body STRING"
     ),
+    # More answers to POSTs of an earlier run, and recordings that a rehearsal answers from.
+    "post_log": (
+        "fetched_at TIMESTAMP, method STRING, endpoint STRING, page BIGINT, request_key STRING, status INT, "
+        "body STRING"
+    ),
+    "replay_answers": (
+        "id_answer BIGINT, endpoint STRING, request_key STRING, answered_at TIMESTAMP, status INT, body STRING"
+    ),
+    "replay_pages": (
+        "fetched_at TIMESTAMP, method STRING, endpoint STRING, page BIGINT, request_key STRING, status INT, "
+        "body STRING, after_endpoint STRING"
+    ),
 }
 
+# Columns of the response log, in order.
+LOG_COLUMNS = ["fetched_at", "method", "endpoint", "page", "request_key", "status", "body"]
+
 # Primary keys the source promises; a repeat is a broken dump.
 PRIMARY_KEYS: dict[str, str] = {
     "olt": "id_olt",

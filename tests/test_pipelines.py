@@ -313,7 +313,7 @@ def test_migration_run_resumes_without_resending(spark, data_root, scratch_dir):
 
     def half(method, endpoint, body):
         # Accepts every other payload by a stable property of its text.
-        return (201, "{}") if len(body) % 2 == 0 else (503, None)
+        return (201, "{}") if len(body or "") % 2 == 0 else (503, None)
 
     def accept_all(method, endpoint, body):
         return 201, "{}"
@@ -324,3 +324,93 @@ def test_migration_run_resumes_without_resending(spark, data_root, scratch_dir):
         assert r["sent"] == r["payloads"]
         assert second[stage]["payloads"] == r["payloads"]
         assert second[stage]["sent"] == r["payloads"] - r["acknowledged"]
+
+
+def test_one_run_fills_an_empty_target_and_a_rerun_sends_nothing(spark, scratch_dir):
+    """The target knows a project and a model at first, and shows boxes and terminals once they are sent."""
+    from fibrelift.operators.exchange import Recording
+    from fibrelift.plans.run import run_migration
+
+    at = datetime(2026, 1, 1)
+    start = [(at, "GET", "ospmanager/projects", None, None, 200, '{"items": [{"id": 3, "name": "P"}]}'),
+             (at, "GET", "ospmanager/onu-types", None, None, 200, '[{"id": 8, "model": "M1"}]')]
+    ports = [{"id": 71, "name": "output port 0"}, {"id": 72, "name": "output port 1"}]
+    box = [{"id": 5, "name": "BOX-1", "latitude": 1.5, "longitude": 2.5, "splitters": [{"id": 6, "name": "SP-1", "ports": ports}]}]
+    terminal = [{"id": 9, "name": "AA", "ports": [{"id": 90, "name": "pon 0"}], "sensors": []}]
+    row = lambda table, **values: tuple(values.get(f) for f in schema_of(table).fieldNames())
+    inv = Inventory.rows(spark, {
+        "api_responses": start,
+        # A made-up head-end with made-up credentials.
+        "olt": [row("olt", id_olt=1, name="HEAD", ip="192.0.2.1", username="u", password="p")],
+        "nap": [row("nap", id_nap=1, codigo="BOX-1")],
+        "nap_salidas": [row("nap_salidas", id_nap_salidas=1, id_nap=1, salida=2)],
+        "troncales_nap": [row("troncales_nap", id_troncales_nap=1, id_armarios=1, id_nap_salidas=1)],
+        "splitter": [row("splitter", id_splitter=1, id_armario=1, codigo="SP-1", salidas=2)],
+        "cross_port": [row("cross_port", id_cross_port=1, id_splitter=1, salida=1, id_troncales_nap=1)],
+        "reservation_onu": [row("reservation_onu", id_reservation_onu=4, id_cross_port=1, mac="AA", onu_type_name="M1")]})
+    ctos, onus, fibers = (f"ospmanager/projects/3/{c}" for c in ("ctos", "onus", "fibers"))
+    answers = [(1, "ispmanager/olt", "HEAD", at, 200, '{"fingerprint": "f1"}'), (2, "ispmanager/olt", "HEAD", at, 200, '{"fingerprint": "f2"}'),
+               (3, "ispmanager/olt", "HEAD", at, 201, '{"id": 1}'), (4, ctos, "BOX-1", at, 201, "{}"), (5, onus, "4", at, 201, "{}"),
+               (6, fibers, "90", at, 201, "{}")]
+    pages = [(at, "GET", ctos, 1, None, 200, json.dumps(box), ctos), (at, "GET", onus, 1, None, 502, None, onus),
+             (at, "GET", onus, 1, None, 200, json.dumps(terminal), onus)]
+    target = Recording(spark.createDataFrame(answers, schema_of("replay_answers")), spark.createDataFrame(pages, schema_of("replay_pages")))
+    first = {r["stage"]: (r["payloads"], r["sent"], r["acknowledged"]) for r in run_migration(inv, scratch_dir, target).collect()}
+    assert [first[s] for s in ("olts", "ctos", "onus", "fibers")] == [(1, 1, 1)] * 4
+    again = run_migration(inv, scratch_dir, target).collect()
+    assert sum(r["sent"] for r in again) == 0 and sum(r["skipped"] for r in again) == 4
+
+
+def test_live_pages_end_with_an_empty_one_or_a_repetition(spark):
+    from fibrelift.operators.exchange import LiveTarget
+
+    def paged(method, endpoint, body):
+        page = int(endpoint.split("=")[1])
+        return 200, json.dumps([{"id": page}] if page <= 70 else [])
+
+    def whole(method, endpoint, body):
+        return 200, '[{"id": 1}, {"id": 2}]'
+
+    pages = LiveTarget(paged, 2).fetch(spark, "ispmanager/vlan")
+    assert sorted(r["page"] for r in pages.where("body != '[]'").collect()) == list(range(1, 71))
+    assert [r["page"] for r in LiveTarget(whole, 2).fetch(spark, "ispmanager/vlan").collect()] == [1]
+
+
+def test_flat_tables_from_the_planning_database(spark, scratch_dir):
+    from fibrelift.sources.planning import raw_schema, write_flat_tables
+
+    rows = {"ciudades": [(1, "Luque")], "reservation_pppoe": [(11, 1, "made-up user", "made-up word")],
+            "usuarios": [(10, "A", None, None, None, None, None, 2), (11, "B", None, None, None, None, None, 1)]}
+    raw = lambda name: spark.createDataFrame(rows[name], raw_schema(name))
+    write_flat_tables(raw, scratch_dir, ("usuarios",))
+    got = Inventory.parquet(spark, scratch_dir)["usuarios"].orderBy("id_usuarios").select("nombre", "ciudad", "pppoe_username").collect()
+    assert [tuple(r) for r in got] == [("A", None, None), ("B", "Luque", "made-up user")]
+
+
+def test_nearest_box_across_the_date_line_and_at_equal_places(spark):
+    from fibrelift.plans.placement import nearest_boxes
+
+    boxes = spark.createDataFrame([(7, 10.0, 179.9, 1), (3, 10.0, 179.9, 2), (1, 10.0, -170.0, 1), (2, -89.9, 10.0, 4)],
+                                  "id_nap long, lat double, lon double, free_outlets long")
+    places = spark.createDataFrame([(10.0, -179.9), (10.0, -171.0), (-89.9, -170.0)], "lat double, lon double")
+    got = {r["lon"]: (r["id_nap"], r["free_outlets"]) for r in nearest_boxes(places, boxes).collect()}
+    assert got == {-179.9: (3, 2), -171.0: (1, 1), -170.0: (2, 4)}
+    assert nearest_boxes(places, boxes.limit(0)).count() == 0
+
+
+def test_nearest_free_box_equals_all_pairs(spark, data_root):
+    from importlib import resources
+
+    import duckdb
+
+    from fibrelift.plans.placement import nearest_free_box
+
+    con = duckdb.connect()
+    for t in ("nap", "nap_salidas", "troncales_nap", "cross_port", "reservation_onu"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_root}/odd/{t}.parquet')")
+    want = {r[0]: r[1:] for r in con.execute(resources.files("fibrelift.plans").joinpath("sql", "nearest_free_box.sql").read_text()).fetchall()}
+    got = {r[0]: r[1:] for r in nearest_free_box(spark, f"{data_root}/odd").collect()}
+    assert got.keys() == want.keys()
+    for key, (box, metres, free) in want.items():
+        assert got[key][0] == box and got[key][2] == free
+        assert metres is None and got[key][1] is None or abs(got[key][1] - metres) < 1e-3
