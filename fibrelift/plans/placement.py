@@ -18,8 +18,8 @@ from fibrelift.operators.sinks import checkpointed
 from fibrelift.sources.inventory import Inventory
 
 EARTH_RADIUS = 6371000.0
-#: A cube is halved so often at most (to 12 m), and by so many halvings in one step.
-MOST_HALVINGS, STEP = 20, 2
+#: A cube is halved so often at most (to 49 m), and by so many halvings in one step.
+MOST_HALVINGS, STEP = 18, 3
 #: Boxes that share a box's cube, averaged over all boxes, at the size where the search ends.
 CELL_BOXES = 8
 

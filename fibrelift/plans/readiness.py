@@ -17,7 +17,7 @@ def readiness(inv: Inventory) -> DataFrame:
     """Box in target, model in catalog, terminal in target with its fibre status, activation ids.
 
     The fibre status of a target terminal depends only on its name, so it is taken from the per-MAC
-    outcome of the fibre match; every lookup side is reduced to one row per key before its join.
+    outcome of the fibre match, joined to the names first; every lookup side is reduced to one row per key before its join.
     """
     r = inv["reservation_onu"].select("id_reservation_onu", "mac", "onu_type_name", "id_cross_port")
     names = target_box_names(inv).select(F.col("name").alias("t_box"), F.lit(True).alias("_box"))
@@ -25,13 +25,13 @@ def readiness(inv: Inventory) -> DataFrame:
     onus = (inv.target.collection(ONUS).where(F.col("name").isNotNull()).select(F.col("name").alias("o_name"))
             .distinct().withColumn("_onu", F.lit(True)))
     fiber = mac_outcomes(inv).select(F.col("mac").alias("f_mac"), "rank")
+    onus = onus.join(fiber, F.col("o_name") == F.col("f_mac"), "left").drop("f_mac")
     act = (activation_rows(inv).where(F.col("olt_id").isNotNull() & F.col("service_package_id").isNotNull())
            .select(F.col("id_reservation_onu").alias("a_id")).distinct().withColumn("_act", F.lit(True)))
     t = (with_box_codes(inv, r)
          .join(names, F.col("box_code") == names["t_box"], "left")
          .join(models, F.col("onu_type_name") == models["c_model"], "left")
          .join(onus, F.col("mac") == onus["o_name"], "left")
-         .join(fiber, F.col("mac") == fiber["f_mac"], "left")
          .join(act, F.col("id_reservation_onu") == act["a_id"], "left"))
     rank = F.coalesce(F.col("rank"), F.lit(0))
     status = F.lit(STAGES[0])
