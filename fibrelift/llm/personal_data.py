@@ -19,10 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fibrelift.llm.frames import read_table, written
+from fibrelift.llm.spans import byte_places, touching
 from fibrelift.llm.word_hashes import SPACED, WordHasher, mixed, row_runs
 
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# An e-mail address is searched from its domain backwards, and an IP address starts where its digits do, so that
+# a very long stretch of letters or digits is read once.
+_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+_MAILBOX = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+_IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]")
@@ -47,9 +51,20 @@ def _luhn(digits: str) -> bool:
     return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
 
 
+def _emails(text: str) -> Iterator[tuple[str, int, int]]:
+    last = 0
+    for domain in _DOMAIN.finditer(text):
+        start = domain.start()
+        while start > last and text[start - 1] in _MAILBOX:
+            start -= 1
+        if start < domain.start():
+            last = domain.end()
+            yield "email", start, last
+
+
 def base_spans(text: str) -> list[tuple[str, int, int]]:
     """Spans of the fixed patterns, by kind, then place."""
-    found = [("email", *m.span()) for m in _EMAIL.finditer(text)] if "@" in text else []
+    found = list(_emails(text))
     if not _DIGITS.search(text):
         return found
     found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
@@ -77,12 +92,13 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
                 base = base_spans(text)
                 spans = [(s, e, True) for _, s, e in base]
                 if _DIGITS.search(text):
-                    spans += [(*m.span(), False) for m in _IDENTIFIER.finditer(text) if not any(s < m.end() and m.start() < e for _, s, e in base)]
+                    known = touching((s, e) for _, s, e in base)
+                    spans += [(*m.span(), False) for m in _IDENTIFIER.finditer(text) if not known(*m.span())]
                 entities = []
                 if spans:
-                    words = _WORDS(pa.array([text]))
+                    words, byte = _WORDS(pa.array([text])), byte_places(text, (s for s, _, _ in spans))
                     for s, e, seed in spans:
-                        at = int(np.searchsorted(words.starts, len(text[:s].encode("utf-8", "surrogatepass")), side="right")) - 1
+                        at = int(np.searchsorted(words.starts, byte[s], side="right")) - 1
                         pattern = int(_patterns(words.hashes[at - 2:at]).astype(np.int64)[0]) if at >= 2 else None
                         entities.append({"start": s, "end": e, "seed": seed, "pattern": pattern, "name": text[s:e]})
                 rows.append((doc_id, [sum(k == kind for k, _, _ in base) for kind in KINDS], ",".join(f"{k}:{s}:{e}" for k, s, e in base), entities))

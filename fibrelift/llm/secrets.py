@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fibrelift.llm.frames import read_table, with_results
+from fibrelift.llm.spans import touching
 
 #: Fixed patterns in the order of their kinds; the shortest accepted length is part of each.
 PATTERNS = {
@@ -72,7 +73,8 @@ def find_spans(text: str | None) -> tuple[list[tuple[str, int, int]], list[tuple
     text = text or ""
     base = [(kind, *m.span()) for kind, pattern in PATTERNS.items() for m in pattern.finditer(text)
             if kind != "assign" or len(m[2]) >= ASSIGNED_LENGTH]
-    added = [("literal", a, b) for a, b in assigned_secrets(text) if not any(s < b and a < e for _, s, e in base)]
+    known = touching((s, e) for _, s, e in base)
+    added = [("literal", a, b) for a, b in assigned_secrets(text) if not known(a, b)]
     return base, added
 
 
