@@ -357,6 +357,11 @@ def test_one_run_fills_an_empty_target_and_a_rerun_sends_nothing(spark, scratch_
     target = Recording(spark.createDataFrame(answers, schema_of("replay_answers")), spark.createDataFrame(pages, schema_of("replay_pages")))
     first = {r["stage"]: (r["payloads"], r["sent"], r["acknowledged"]) for r in run_migration(inv, scratch_dir, target).collect()}
     assert [first[s] for s in ("olts", "ctos", "onus", "fibers")] == [(1, 1, 1)] * 4
+    kept = spark.read.json(f"{scratch_dir}/log")
+    assert {r["section"] for r in kept.collect()} == {"OLTs_ONUs", "CTOs", "ONUs", "FIBERs"}
+    assert kept.where("request like '%\"password\":\"p\"%'").count() == 0
+    before = spark.read.parquet(f"{scratch_dir}/checks/batch=00000/snapshot")
+    assert sorted(r["endpoint"] for r in before.collect()) == ["ospmanager/onu-types", "ospmanager/projects"]
     again = run_migration(inv, scratch_dir, target).collect()
     assert sum(r["sent"] for r in again) == 0 and sum(r["skipped"] for r in again) == 4
 
