@@ -21,8 +21,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return near_duplicates.drop_near_duplicates(docs)
+    """One document of each group of near copies, which share four fifths of their passages."""
+    return near_duplicates.drop_near_duplicates(docs, percent=80)
 
 
 def drop_test_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,12 +12,15 @@ share a bucket.
    centre has not. Its members are compared inside tasks, a block of bounded size against another, and only
    links between different components come out.
 
-Two sets at the threshold share no bucket with a probability below one in a million.
+A lower threshold takes more bands, so two sets at the threshold always share no bucket with a probability below
+one in a million.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -30,18 +33,29 @@ from fibrelift.llm.frames import read_table, with_results, written
 from fibrelift.llm.word_hashes import SPACED, WordHasher, mixed, row_runs
 
 SHINGLE = 5
-#: Sets are linked if 100 x intersection >= PERCENT x union.
+#: Sets are linked if 100 x intersection >= percent x union; this is the usual percentage.
 PERCENT = 85
-BANDS, BAND_BINS = 32, 6
-BINS = BANDS * BAND_BINS
+BAND_BINS = 6
+#: How likely two sets at the threshold may be to share no bucket.
+MISSED = 3e-7
 #: Sets, and shingles in them, that a task compares with as many others.
 BLOCK_SETS, BLOCK_SHINGLES = 2000, 2_000_000
 
 _U = np.uint64
 _WORDS = WordHasher(SPACED)
 _FACTORS = mixed(np.arange(1, BAND_BINS + 1, dtype=_U)) | _U(1)
-#: Column i: the bins that an empty bin i asks, in a random order of its own.
-_ASKED = np.random.default_rng(7).permuted(np.tile(np.arange(BINS)[:, None], (1, BINS)), axis=0)
+
+
+def band_count(percent: int) -> int:
+    """The fewest bands that miss a pair at the threshold no more often than ``MISSED``."""
+    same = (percent / 100) ** BAND_BINS
+    return math.ceil(math.log(MISSED) / math.log1p(-same)) if same < 1 else 1
+
+
+@cache
+def _asked(bins: int) -> np.ndarray:
+    """Column i: the bins that an empty bin i asks, in a random order of its own."""
+    return np.random.default_rng(7).permuted(np.tile(np.arange(bins)[:, None], (1, bins)), axis=0)
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -61,20 +75,21 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 
-
-def band_keys(shingles: np.ndarray) -> np.ndarray:
-    """The buckets of a set that is not empty."""
-    bins = ((shingles >> _U(32)) * _U(BINS) >> _U(32)).astype(np.int64)
+def band_keys(shingles: np.ndarray, n_bands: int) -> np.ndarray:
+    """The buckets of a set that is not empty, one for each band."""
+    n_bins = n_bands * BAND_BINS
+    bins = ((shingles >> _U(32)) * _U(n_bins) >> _U(32)).astype(np.int64)
     first = np.flatnonzero(np.diff(bins, prepend=-1))  # the set is sorted, so a bin's first value is its smallest
-    signature, full = np.zeros(BINS, dtype=_U), np.zeros(BINS, dtype=bool)
+    signature, full = np.zeros(n_bins, dtype=_U), np.zeros(n_bins, dtype=bool)
     signature[bins[first]], full[bins[first]] = shingles[first], True
     empty = np.flatnonzero(~full)
     if len(empty):
-        near = full[_ASKED[:16, empty]]
-        asked = near if near.any(axis=0).all() else full[_ASKED[:, empty]]
-        signature[empty] = signature[_ASKED[asked.argmax(axis=0), empty]]
-    bands = (signature.reshape(BANDS, BAND_BINS) * _FACTORS).sum(axis=1, dtype=_U)
-    return mixed(bands + np.arange(BANDS, dtype=_U)).astype(np.int64)
+        order = _asked(n_bins)
+        near = full[order[:16, empty]]
+        asked = near if near.any(axis=0).all() else full[order[:, empty]]
+        signature[empty] = signature[order[asked.argmax(axis=0), empty]]
+    bands = (signature.reshape(n_bands, BAND_BINS) * _FACTORS).sum(axis=1, dtype=_U)
+    return mixed(bands + np.arange(n_bands, dtype=_U)).astype(np.int64)
 
 
 def _set_id(shingles: np.ndarray) -> bytes | None:
@@ -84,14 +99,14 @@ def _set_id(shingles: np.ndarray) -> bytes | None:
     return np.array([mixed(shingles).sum(dtype=_U), mixed(shingles ^ _FACTORS[0]).sum(dtype=_U)]).tobytes()
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(batches: Iterator[pa.RecordBatch], n_bands: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for a, b in row_runs(batch["text"]):
             part = batch.slice(a, b - a)
             sets = list(shingle_sets(part["text"]))
             yield pa.RecordBatch.from_arrays(
                 [part["id"], part["text_key"], pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_set_id, sets), pa.binary()),
-                 pa.array([band_keys(s) if len(s) else None for s in sets], pa.list_(pa.int64()))],
+                 pa.array([band_keys(s, n_bands) if len(s) else None for s in sets], pa.list_(pa.int64()))],
                 names=["id", "text_key", "n_shingles", "set_id", "bands"])
 
 
@@ -103,23 +118,23 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              names=["set_id", "shingles"])
 
 
-def _linked(common: Column, n: Column, m: Column) -> Column:
-    return 100 * common >= PERCENT * (n + m - common)
+def _linked(common: Column, n: Column, m: Column, percent: int) -> Column:
+    return 100 * common >= percent * (n + m - common)
 
 
-def _star_links(members: DataFrame, sets: DataFrame) -> DataFrame:
+def _star_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Confirmed links (u, v) between the sets of each bucket and its centre."""
     sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("size"))
     degrees = members.join(sizes, "key").groupBy("set_id").agg(F.sum("size").alias("degree"))
     centres = members.join(degrees, "set_id").groupBy("key").agg(F.max(F.struct("degree", "set_id", "n"))["set_id"].alias("v"), F.max(F.struct("degree", "set_id", "n"))["n"].alias("m"))
-    pairs = (members.join(centres, "key").where("set_id != v").where(100 * F.least("n", "m") >= PERCENT * F.greatest("n", "m"))
+    pairs = (members.join(centres, "key").where("set_id != v").where(100 * F.least("n", "m") >= percent * F.greatest("n", "m"))
              .select(F.col("set_id").alias("u"), "v", "n", "m").distinct())
     left, right = sets.toDF("u", "a"), sets.toDF("v", "b")
     common = F.size(F.array_intersect("a", "b"))
-    return pairs.join(left, "u").join(right, "v").where(_linked(common, F.col("n"), F.col("m"))).select("u", "v")
+    return pairs.join(left, "u").join(right, "v").where(_linked(common, F.col("n"), F.col("m"), percent)).select("u", "v")
 
 
-def _compare(group: pd.DataFrame) -> pd.DataFrame:
+def _compare(group: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links between sets of different components: those of one block with those of the other, or within one."""
     group = group.drop_duplicates("set_id").reset_index(drop=True)
     sizes = group["shingles"].map(len).to_numpy()
@@ -137,14 +152,14 @@ def _compare(group: pd.DataFrame) -> pd.DataFrame:
         counts = last - first
         places = np.repeat(first - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
         common = np.bincount(owners[places], minlength=len(group))
-        near = (100 * common >= PERCENT * (sizes + sizes[i] - common)) & (components != components[i])
+        near = (100 * common >= percent * (sizes + sizes[i] - common)) & (components != components[i])
         for j in np.flatnonzero(near):
             links.append((group["set_id"].iat[i], group["set_id"].iat[j]))
             components[components == components[j]] = components[i]  # one link joins two components
     return pd.DataFrame(links, columns=["u", "v"])
 
 
-def _remaining_links(members: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
+def _remaining_links(members: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (u, v) that join two components, from the buckets whose members lie in several."""
     placed = members.join(roots.select(F.col("node").alias("set_id"), "root"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     open_buckets = placed.groupBy("key").agg(
@@ -157,18 +172,21 @@ def _remaining_links(members: DataFrame, roots: DataFrame, sets: DataFrame) -> D
     # A set meets each other block in the group of the two.
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     rows = rows.select("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "set_id", "root")
-    return rows.join(sets, "set_id").groupBy("key", "i", "j").applyInPandas(_compare, "u binary, v binary")
+    return rows.join(sets, "set_id").groupBy("key", "i", "j").applyInPandas(lambda group: _compare(group, percent), "u binary, v binary")
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """(id, text_key, n_shingles, component, component_id, kept) for every row of ``docs``.
 
+    Texts are linked if their sets have at least ``percent`` of their union in common.
+
     ``component_id`` is the smallest id that links lead to, the row's own included; ``kept`` marks the rows
     that have that id. ``component`` names the class itself, also where ids are NULL. A text without words is linked with nothing and kept. A NULL id counts as larger than
     all others. Rows that repeat an id and text are all marked alike. ``text_key`` is ``text_key(text)``.
     """
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).withColumn("text_key", text_key(F.col("text")))
-    features = written(rows.mapInArrow(_signatures, "id long, text_key long, n_shingles long, set_id binary, bands array<long>"), "signatures")
+    n_bands = band_count(percent)
+    features = written(rows.mapInArrow(lambda batches: _signatures(batches, n_bands), "id long, text_key long, n_shingles long, set_id binary, bands array<long>"), "signatures")
     distinct = features.where("set_id is not null").groupBy("set_id").agg(
         F.min("id").alias("first_id"), F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
     distinct = written(distinct, "shingle-sets")
@@ -179,8 +197,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     texts = rows.join(wanted, "text_key", "left_semi").select("text").distinct()
     sets = written(texts.mapInArrow(_sets, "set_id binary, shingles array<long>").dropDuplicates(["set_id"]), "candidate-sets")
 
-    roots = connected_components(_star_links(members, sets))
-    more = written(_remaining_links(members, roots, sets), "remaining-links")
+    roots = connected_components(_star_links(members, sets, percent))
+    more = written(_remaining_links(members, roots, sets, percent), "remaining-links")
     roots = connected_components(roots.toDF("u", "v").unionByName(more))
 
     placed = distinct.select("set_id", "first_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
@@ -190,12 +208,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     return found.select("id", "text_key", "n_shingles", "component", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """One row of each class of near copies, with unchanged columns: the one with the smallest id.
 
     Texts without words are in no class and stay. Of rows that repeat both id and text, one stays.
     """
-    classes = written(near_duplicates(docs, doc_id, text).where("component is not null"), "near-classes")
+    classes = written(near_duplicates(docs, doc_id, text, percent).where("component is not null"), "near-classes")
     place = F.struct(F.col("id").isNull(), "id", "text_key")
     first = classes.groupBy("component").agg(F.min(place).alias("first"))
     copies = classes.join(first, "component").where(place != F.col("first")).select(F.col("id").alias("copy_id"), F.col("text_key").alias("copy_key")).distinct()
@@ -210,5 +228,5 @@ def text_key(text: Column) -> Column:
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate class of every document."""
-    found = near_duplicates(read_table(spark, data_dir, "documents"))
+    found = near_duplicates(read_table(spark, data_dir, "documents"), percent=85)
     return found.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "kept")
