@@ -32,7 +32,7 @@ LEAST_SCORE = 4
 
 _ASSIGNMENT = re.compile(r"""
     (?<![\w.-])["']?(?P<name>[A-Za-z_][\w.-]{0,80})["']?[\x20\t]*(?::=|=>|=|:)[\x20\t]*
-    (?:"(?P<double>[^"\n]{1,400})"|'(?P<single>[^'\n]{1,400})'|(?P<bare>[A-Za-z0-9+/_.=-]{1,400}))""", re.X | re.A)
+    (?:"(?P<double>[^"\n]++)"|'(?P<single>[^'\n]++)'|(?P<bare>[A-Za-z0-9+/_.=-]++))""", re.X | re.A)
 _PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", re.A)
 
 
