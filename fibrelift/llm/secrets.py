@@ -1,14 +1,15 @@
 """Secrets in text: fixed patterns, and literals assigned to sensitive names.
 
-Text is read as source code or configuration: ``name = "literal"``, ``name: literal`` and the like give pairs
-of a name and a literal. A name assigned to another name passes its literal on. A literal is a secret if one
-of the names it reaches is sensitive and it looks like a credential.
+Text is read as source code or configuration: ``name = "literal"``, ``name: literal``, ``name: type = "literal"``
+and the like give pairs of a name and a literal. A name assigned to another name passes its literal on. A
+literal is a secret if one of the names it reaches is sensitive and it looks like a credential.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from heapq import merge
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +31,15 @@ SENSITIVE = {"password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "secret": 3,
              "apikey": 3, "auth": 2, "access": 1, "key": 2, "signing": 1, "encryption": 1, "session": 1}
 LEAST_SCORE = 4
 
+_LITERAL = r"""(?:"(?P<double>[^"\n]++)"|'(?P<single>[^'\n]++)'|(?P<bare>[A-Za-z0-9+/_.=-]++))"""
 _ASSIGNMENT = re.compile(r"""
-    (?<![\w.-])["']?(?P<name>[A-Za-z_][\w.-]{0,80})["']?[\x20\t]*(?::=|=>|=|:)[\x20\t]*
-    (?:"(?P<double>[^"\n]++)"|'(?P<single>[^'\n]++)'|(?P<bare>[A-Za-z0-9+/_.=-]++))""", re.X | re.A)
+    (?<![\w.-])["']?(?P<name>[A-Za-z_][\w.-]{0,80})["']?[\x20\t]*(?::=|=>|=|:)[\x20\t]*""" + _LITERAL, re.X | re.A)
+#: One type, such as ``str``, ``Optional[str]``, ``string[]`` or ``&'static str``.
+_TYPE = r"""(?:&(?:'\w++[\x20\t]++)?)?["']?[A-Za-z_][\w.]*+["']?(?:[\[<][\w\x20\t.,|&?\[\]<>"']*+)?[?!]?"""
+#: ``name: type = literal``. What stands for the type may be a value too, so ``_ASSIGNMENT`` reads the same place.
+_ANNOTATED = re.compile(r"""
+    (?<![\w.-])(?P<name>[A-Za-z_][\w.-]{0,80})[?!]?[\x20\t]*+:[\x20\t]*+
+    """ + _TYPE + r"""(?:[\x20\t]*+[|&][\x20\t]*+""" + _TYPE + r""")*+[\x20\t]*+=(?![=>])[\x20\t]*+""" + _LITERAL, re.X | re.A)
 _PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", re.A)
 
 
@@ -55,7 +62,8 @@ def assigned_secrets(text: str) -> list[tuple[int, int]]:
         return []
     literals: dict[str, list[tuple[int, int, str]]] = {}
     reached: dict[tuple[int, int, str], int] = {}
-    for found in _ASSIGNMENT.finditer(text):
+    annotated = _ANNOTATED.finditer(text) if ":" in text and "=" in text else ()
+    for found in merge(_ASSIGNMENT.finditer(text), annotated, key=lambda m: m.start("name")):
         name, bare = found["name"], found["bare"]
         if bare in literals:  # another name for what is known already
             places = literals[bare]
