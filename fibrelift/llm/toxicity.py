@@ -2,9 +2,9 @@
 
 Two zstandard dictionaries are made from labelled documents: one holds ordinary words and what is typical of
 toxic text, the other ordinary words alone. A window of text that the first one makes much shorter resembles
-toxic text. A window is one word, since insults lie scattered in sentences that are ordinary otherwise. A
-document is toxic if the share of such windows is high; both limits are calibrated on labelled documents that
-the dictionaries have not seen.
+toxic text. A window is one word, since insults lie scattered in sentences that are ordinary otherwise; a very
+long word, as in text without blanks, makes several overlapping ones. A document is toxic if the share of such
+windows is high; both limits are calibrated on labelled documents that the dictionaries have not seen.
 
 Each byte is recoded as four before compression. The codes can't be squeezed by entropy coding, so lengths
 differ by what the dictionaries match and nothing else.
@@ -31,16 +31,23 @@ ROWS_PER_CLASS = 1500
 ORDINARY_WORDS, TYPICAL_PIECES = 1000, 80
 #: A false alarm counts as so many misses when the limits are chosen.
 FALSE_ALARM = 3
-#: Characters of a longer word that are compared; distinct words whose results a task keeps.
-LONGEST, REMEMBERED = 64, 200_000
+#: Letters of a window, and those that two windows of a longer word share.
+LONGEST, SHARED = 64, 16
+#: Distinct windows whose results a task keeps.
+REMEMBERED = 200_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 _CODES = [code.tobytes() for code in np.random.default_rng(1).integers(0, 1 << 32, 256, dtype=np.uint64).astype(np.uint32)]
 
 
 def words(text: str | None) -> Counter:
-    """How often a text has each word, in lower case."""
-    return Counter(_WORD.findall((text or "").lower()))
+    """How often a text has each word, in lower case. A word of more than ``LONGEST`` letters counts as its windows."""
+    found = Counter(_WORD.findall((text or "").lower()))
+    for word in [w for w in found if len(w) > LONGEST]:
+        times = found.pop(word)
+        for start in range(0, len(word) - SHARED, LONGEST - SHARED):
+            found[word[start:start + LONGEST]] += times
+    return found
 
 
 def _pieces(document: Counter) -> set[str]:
@@ -90,7 +97,7 @@ class CompressionDistance:
         if found is None:
             if len(self.known) >= REMEMBERED:
                 self.known.clear()
-            data = _coded(window[:LONGEST])
+            data = _coded(window)
             toxic, ordinary = (len(compress(data)) for compress in self.lengths)
             found = self.known[window] = 1 - toxic / ordinary
         return found
