@@ -27,8 +27,10 @@ from fibrelift.llm.training_rows import id_checksum, labelled_sample
 
 #: Bound of the training sample.
 ROWS_PER_CLASS = 1500
-#: Ordinary words and typical pieces in a dictionary.
-ORDINARY_WORDS, TYPICAL_PIECES = 1000, 80
+#: Ordinary words in a dictionary.
+ORDINARY_WORDS = 1000
+#: How telling a piece must be to enter the toxic dictionary: the value that serves best is taken.
+LEAST_VALUES = (0, 5, 10, 20, 40)
 #: A false alarm counts as so many misses when the limits are chosen.
 FALSE_ALARM = 3
 #: Letters of a window, and those that two windows of a longer word share.
@@ -55,18 +57,18 @@ def _pieces(document: Counter) -> set[str]:
     return {w[:n] for w in document if len(w) >= 4 for n in {len(w), *range(5, min(len(w), 9))}}
 
 
-def typical_pieces(toxic: list[Counter], ordinary: list[Counter]) -> list[str]:
-    """Pieces that many toxic and few ordinary documents have, the most telling first, none within another."""
+def piece_values(toxic: list[Counter], ordinary: list[Counter]) -> dict[str, float]:
+    """How telling each piece is that three toxic documents or more have."""
     here, there = (Counter(p for d in documents for p in _pieces(d)) for documents in (toxic, ordinary))
     share = lambda n, documents: (n + 0.5) / max(1, len(documents))
-    value = {p: n * np.log(share(n, toxic) / share(there[p], ordinary)) for p, n in here.items() if n >= 3}
-    chosen: list[str] = []
-    for piece in sorted(value, key=lambda p: (-value[p], p)):
-        if value[piece] <= 0 or len(chosen) >= TYPICAL_PIECES:
-            break
-        if not any(piece in other for other in chosen):
-            chosen = [other for other in chosen if other not in piece] + [piece]
-    return chosen
+    return {p: n * np.log(share(n, toxic) / share(there[p], ordinary)) for p, n in here.items() if n >= 3}
+
+
+def typical_pieces(values: dict[str, float], least: float) -> list[str]:
+    """All pieces of a value above ``least``, the most telling first, none within another."""
+    chosen = sorted((p for p, value in values.items() if value > least), key=lambda p: (-values[p], p))
+    within = {p[a:b] for p in chosen for a in range(len(p) - 3) for b in range(a + 4, len(p) + 1) if b - a < len(p)}
+    return [p for p in chosen if p not in within]
 
 
 def _coded(text: str) -> bytes:
@@ -83,8 +85,9 @@ class CompressionDistance:
     @staticmethod
     def _compressor(content: str):
         data = _coded(content)
+        reach = max(16, len(data).bit_length())  # tables and search grow with the dictionary, so all of it is found
         settings = zstandard.ZstdCompressionParameters.from_level(
-            3, strategy=zstandard.STRATEGY_LAZY, chain_log=16, hash_log=16, search_log=6, min_match=6, target_length=64,
+            3, strategy=zstandard.STRATEGY_LAZY, window_log=reach + 2, chain_log=reach, hash_log=reach, search_log=reach - 10, min_match=6, target_length=64,
             source_size=1 << 17, dict_size=len(data), write_content_size=False, write_checksum=False, write_dict_id=False,
             format=zstandard.FORMAT_ZSTD1_MAGICLESS)
         dictionary = zstandard.ZstdCompressionDict(data, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -127,18 +130,21 @@ def train(toxic: list[Counter], ordinary: list[Counter]) -> Model:
     unseen = lambda documents: documents[::3]
     seen = lambda documents: [d for i, d in enumerate(documents) if i % 3]
     common = Counter(w for d in seen(ordinary) for w in d)
-    model = Model([w for w, _ in sorted(common.items(), key=lambda x: (-x[1], x[0]))[:ORDINARY_WORDS]], typical_pieces(seen(toxic), seen(ordinary)))
+    usual = [w for w, _ in sorted(common.items(), key=lambda x: (-x[1], x[0]))[:ORDINARY_WORDS]]
+    values = piece_values(seen(toxic), seen(ordinary))
     if not toxic or not ordinary:
-        return model
-    savings = [model.savings(unseen(documents)) for documents in (toxic, ordinary)]
+        return Model(usual, typical_pieces(values, 0))
     best = None
-    for saving in np.arange(0.2, 0.7, 0.05):
-        hit, false = (np.array([counts[saved >= saving].sum() / max(1, counts.sum()) for saved, counts in part]) for part in savings)
-        for share in np.arange(0.001, 0.1, 0.001):
-            value = (hit >= share).mean() - FALSE_ALARM * (false >= share).mean()
-            if best is None or value > best[0]:
-                best = value, float(saving), float(share)
-    return Model(model.ordinary, model.typical, best[1], best[2])
+    for least in LEAST_VALUES:
+        model = Model(usual, typical_pieces(values, least))
+        savings = [model.savings(unseen(documents)) for documents in (toxic, ordinary)]
+        for saving in np.arange(0.2, 0.7, 0.05):
+            hit, false = (np.array([counts[saved >= saving].sum() / max(1, counts.sum()) for saved, counts in part]) for part in savings)
+            for share in np.arange(0.001, 0.1, 0.001):
+                value = (hit >= share).mean() - FALSE_ALARM * (false >= share).mean()
+                if best is None or value > best[0]:
+                    best = value, Model(model.ordinary, model.typical, float(saving), float(share))
+    return best[1]
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = None, label: str = "toxic") -> Model:
