@@ -4,7 +4,7 @@ The entities that the fixed patterns find are seeds. The two words before a seed
 as ``passport no``. A pattern is worth as much as the share of its occurrences that known identifiers follow,
 counted over all documents; an identifier is worth as much as the patterns before it together. Both are scored
 in turn on the graph of patterns and identifiers, and what a trusted pattern introduces joins the known ones,
-so patterns with no seed of their own can follow.
+so patterns with no seed of their own can follow. This goes on until nothing new is found.
 """
 
 from __future__ import annotations
@@ -37,7 +37,6 @@ _IDENTIFIER = re.compile(r"(?<![^\s\"'(:=])(?=(?:[A-Za-z/_.-]*[0-9]){4})[A-Za-z0
 
 #: A pattern needs so many different identifiers, and so high a share of them, to be trusted.
 LEAST_SUPPORT, LEAST_SCORE = 5, 0.6
-ROUNDS = 3
 #: Patterns whose occurrences are counted together in one scan.
 PATTERN_BLOCK = 1_000_000
 
@@ -151,7 +150,8 @@ def _totals(texts: DataFrame, patterns: DataFrame) -> DataFrame:
 def _learned(graph: DataFrame, totals: DataFrame) -> DataFrame:
     """(name) of the identifiers that trusted patterns introduce. ``graph``: (pattern, name, seed, n)."""
     known = written(graph.where("seed").select("name").distinct(), "known-identifiers")
-    for _ in range(ROUNDS):
+    before, size = -1, known.count()
+    while size > before:
         marked = graph.join(known.withColumn("known", F.lit(1)), "name", "left")
         scores = (marked.where("known = 1").groupBy("pattern").agg(F.sum("n").alias("hits"), F.countDistinct("name").alias("names"))
                   .join(totals, "pattern").withColumn("score", F.col("hits") / F.col("total"))
@@ -160,6 +160,7 @@ def _learned(graph: DataFrame, totals: DataFrame) -> DataFrame:
         doubt = F.exp(F.sum(F.log(F.greatest(1 - F.col("score"), F.lit(1e-9)))))
         found = graph.join(scores, "pattern").groupBy("name").agg((1 - doubt).alias("worth")).where(F.col("worth") >= LEAST_SCORE).select("name")
         known = written(known.unionByName(found).distinct(), "known-identifiers")
+        before, size = size, known.count()
     return known
 
 
