@@ -32,8 +32,8 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]")
 KINDS = ("email", "ip", "card", "phone")
 
-#: An identifier that no fixed pattern knows: one word of letters and digits with four digits at least.
-_IDENTIFIER = re.compile(r"(?<![^\s\"'(:=])(?=(?:[A-Za-z/_.-]*[0-9]){4})[A-Za-z0-9][A-Za-z0-9/_.-]{4,38}[A-Za-z0-9](?![^\s\"'),.;:!?])")
+#: An identifier that no fixed pattern knows: one word of letters and digits, six or more, with four digits at least.
+_IDENTIFIER = re.compile(r"(?<![^\s\"'(:=])(?=(?:[A-Za-z/_.-]*+[0-9]){4})[A-Za-z0-9][A-Za-z0-9/_.-]{4,}[A-Za-z0-9](?![^\s\"'),.;:!?])")
 
 #: A pattern needs so many different identifiers, and so high a share of them, to be trusted.
 LEAST_SUPPORT, LEAST_SCORE = 5, 0.6

@@ -3,7 +3,7 @@
 import random
 import re
 
-from fibrelift.llm.personal_data import base_spans
+from fibrelift.llm.personal_data import _IDENTIFIER, base_spans
 from fibrelift.llm.spans import byte_places, touching
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -25,6 +25,12 @@ def test_a_very_long_word_is_read_once():
     assert [k for k, _, _ in base_spans(text)] == ["email"]
 
 
+def test_identifiers_have_any_length():
+    for name in ("AB1234", "0x" + "52fA" * 10, "a1" * 1_000_000):  # made-up identifiers
+        assert [m[0] for m in _IDENTIFIER.finditer(f"wallet address {name}, please")] == [name]
+    assert not _IDENTIFIER.search("a" * 3_000_000 + " " + "1" * 3_000_000 + "@")
+
+
 def test_touching_and_byte_places():
     near = touching([(5, 9), (1, 20), (30, 31)])
     assert [near(0, 1), near(0, 2), near(19, 20), near(20, 30), near(25, 31)] == [False, True, True, False, True]
