@@ -37,8 +37,6 @@ _IDENTIFIER = re.compile(r"(?<![^\s\"'(:=])(?=(?:[A-Za-z/_.-]*+[0-9]){4})[A-Za-z
 
 #: A pattern needs so many different identifiers, and so high a share of them, to be trusted.
 LEAST_SUPPORT, LEAST_SCORE = 5, 0.6
-#: Patterns whose occurrences are counted together in one scan.
-PATTERN_BLOCK = 1_000_000
 
 _U = np.uint64
 _WORDS = WordHasher(SPACED)
@@ -110,41 +108,25 @@ _ENTITIES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("se
 _SCANNED = "id long, counts array<long>, base string, entities array<struct<start:long,end:long,seed:boolean,pattern:long,name:string>>"
 
 
+def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(pattern, n): how often each two words that a third one follows occur, summed over neighbouring texts."""
+    for batch in batches:
+        for a, b in row_runs(batch["text"]):
+            words = _WORDS(batch["text"].slice(a, b - a))
+            found = _patterns(words.hashes).astype(np.int64) if len(words.hashes) > 1 else np.zeros(0, np.int64)
+            inside = np.ones(len(found), dtype=bool)  # both words and the one that follows are in one text
+            for back in (0, 1):
+                ends = words.first[1:] - 1 - back
+                inside[ends[(ends >= 0) & (ends < len(found))]] = False
+            keys, counts = np.unique(found[inside], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], names=["pattern", "n"])
+
+
 def _totals(texts: DataFrame, patterns: DataFrame) -> DataFrame:
-    """How often each of ``patterns`` (pattern) occurs in all texts, whatever follows."""
-    spark, counted, block = texts.sparkSession, [], []
-
-    def count(keys: list[int]) -> DataFrame:
-        shared = spark.sparkContext.broadcast(np.sort(np.array(keys, dtype=np.int64)))
-
-        def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            wanted = shared.value
-            for batch in batches:
-                for a, b in row_runs(batch["text"]):
-                    words = _WORDS(batch["text"].slice(a, b - a))
-                    found = _patterns(words.hashes).astype(np.int64) if len(words.hashes) > 1 else np.zeros(0, np.int64)
-                    inside = np.ones(len(found), dtype=bool)  # both words and the one that follows are in one text
-                    for back in (0, 1):
-                        ends = words.first[1:] - 1 - back
-                        inside[ends[(ends >= 0) & (ends < len(found))]] = False
-                    found = found[inside]
-                    found = found[wanted[np.minimum(np.searchsorted(wanted, found), len(wanted) - 1)] == found]
-                    keys, counts = np.unique(found, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], names=["pattern", "n"])
-
-        return texts.mapInArrow(occurrences, "pattern long, n long").groupBy("pattern").agg(F.sum("n").alias("total"))
-
-    for row in patterns.toLocalIterator():
-        block.append(row["pattern"])
-        if len(block) == PATTERN_BLOCK:
-            counted.append(written(count(block), "pattern-totals"))
-            block = []
-    if block or not counted:
-        counted.append(written(count(block or [0]), "pattern-totals"))
-    out = counted[0]
-    for more in counted[1:]:
-        out = out.unionByName(more)
-    return out
+    """How often each of ``patterns`` (pattern) occurs in all texts, whatever follows. Reads the texts once."""
+    wanted = written(patterns, "supported-patterns")  # its size is known then, so a small table is broadcast
+    counted = texts.mapInArrow(_occurrences, "pattern long, n long").join(wanted, "pattern")
+    return written(counted.groupBy("pattern").agg(F.sum("n").alias("total")), "pattern-totals")
 
 
 def _learned(graph: DataFrame, totals: DataFrame) -> DataFrame:
