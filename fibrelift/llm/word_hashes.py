@@ -44,6 +44,22 @@ def row_runs(texts: pa.Array, most_bytes: int = 8 << 20) -> Iterator[tuple[int,
         at = to
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of the texts, one after another, and where each text starts; the end of the last one follows."""
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    if not len(texts) or not pc.sum(pc.binary_length(texts)).as_py():
+        return np.zeros(0, dtype=np.uint8), np.zeros(len(texts) + 1, dtype=np.int64)
+    limits = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    return np.frombuffer(texts.buffers()[2], dtype=np.uint8)[limits[0]:limits[-1]], limits - limits[0]
+
+
+def pieces(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The texts between the given bytes of ``data``; they may overlap."""
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)])
+    taken = data[np.repeat(starts - offsets[:-1], ends - starts) + np.arange(offsets[-1])]
+    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(taken))
+
+
 class Words(NamedTuple):
     """``hashes`` and byte limits of all words; the words of text i are ``first[i]`` to ``first[i + 1]``."""
 
@@ -54,12 +70,13 @@ class Words(NamedTuple):
 
 
 class WordHasher:
-    """Splits texts into words of the bytes that ``is_word`` marks, with A-Z lower-cased."""
+    """Splits texts into words of the bytes that ``is_word`` marks, by default with A-Z lower-cased."""
 
-    def __init__(self, is_word: np.ndarray):
+    def __init__(self, is_word: np.ndarray, lower: bool = True):
         self.is_word = is_word
         codes = np.arange(256)
-        codes[65:91] += 32
+        if lower:
+            codes[65:91] += 32
         self.values = mixed(codes.astype(np.uint64) + _U(_BASE))
         self.up = _powers(_BASE, BLOCK)
         self.down = _powers(pow(_BASE, -1, 1 << 64), BLOCK)
@@ -70,13 +87,10 @@ class WordHasher:
 
     def __call__(self, texts: pa.Array) -> Words:
         """NULL has no words."""
-        texts = pc.fill_null(texts, "").cast(pa.large_string())
-        limits = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
-        if not len(texts) or limits[-1] == limits[0]:
+        data, limits = text_bytes(texts)
+        if not len(data):
             none = np.zeros(0, dtype=np.int64)
-            return Words(none.astype(np.uint64), none, none, np.zeros(len(texts) + 1, dtype=np.int64))
-        data = np.frombuffer(texts.buffers()[2], dtype=np.uint8)[limits[0]:limits[-1]]
-        limits = limits - limits[0]
+            return Words(none.astype(np.uint64), none, none, limits)
         parts = []
         at = 0
         while at < len(data):
