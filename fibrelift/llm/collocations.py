@@ -31,6 +31,7 @@ LONGEST = 5
 CHUNK_WORDS = 32
 #: The filter of frequent parts has two to this power bits: 16 MB.
 FILTER_BITS = 27
+RANKING_GROUPS = 64
 #: Text that a task looks at together.
 TOGETHER = 16 << 20
 
@@ -227,9 +228,11 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = LONGEST, insi
     longer = inside.groupBy("language", "phrase").agg(F.max("a").alias("longer"))
     left_over = (weakest.join(longer, ["language", "phrase"], "left").select("language", "phrase", "cut.*", "longer")
                  .where(F.coalesce(100 * F.col("longer") < inside_percent * F.col("a"), F.lit(True))))
-    order = Window.partitionBy("language").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (left_over.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= most)
-            .select("language", "rank", "phrase", "a", "l", "r", "n", "score"))
+    # Each of some groups sends its best, so ranking a language takes a bounded number of rows.
+    for group in (["language", F.pmod(F.xxhash64("phrase"), F.lit(RANKING_GROUPS))], ["language"]):
+        order = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        left_over = left_over.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    return left_over.select("language", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 
 def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,12 +14,15 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import cache
-from itertools import islice, pairwise
+from itertools import pairwise
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,10 +31,11 @@ from tokenizers import Tokenizer
 
 from fibrelift.llm.checksums import masked_checksums
 from fibrelift.llm.frames import read_table, written
+from fibrelift.llm.word_hashes import SPACED, WordHasher, bytes_except, pieces, row_runs, text_bytes
 from fibrelift.session import checkpoint_root
 
-#: Different words whose ids a task remembers.
-REMEMBERED = 500_000
+#: Different parts of texts whose ids a task remembers, at least.
+REMEMBERED = 1_000_000
 #: Bytes in front of a record and behind it.
 HEAD, TAIL = 12, 4
 #: Bytes that are read from a file together.
@@ -43,39 +47,56 @@ INDEX = "part int, file string, doc_id long, offset long, bytes long, start long
 class WordEncoder:
     """Ids of texts, for a vocabulary that lower-cases texts and drops whitespace.
 
-    No token of such a vocabulary reaches over whitespace, or over a mark between letters. So texts are split there
-    and each different word is encoded once. Texts with a special token in them are encoded whole.
+    No token of such a vocabulary reaches over whitespace, or from a letter to a comma. So texts are split there
+    and each different part is encoded once. Texts with a special token in them are encoded whole.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks are the parallelism
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        special = [re.escape(t.content.lower().encode()) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = re.compile(b"|".join(special) or b"(?!)")
-        self.known: dict[bytes, bytes] = {}
+        self.special = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or "$^."
+        self.known: dict[int, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype=self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def __call__(self, text: str) -> bytes:
-        lower = text.encode().lower()
-        if self.special.search(lower):
-            return self._encode([text])[0]
-        words = _MARKS.sub(b" ", lower).split()
-        out = []
-        at = iter(words)
-        while some := list(islice(at, REMEMBERED)):
-            new = list(set(some).difference(self.known))
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known.clear()
-                new = list(set(some))
-            self.known.update(zip(new, self._encode([word.decode() for word in new])))
-            out.extend(map(self.known.__getitem__, some))
-        return b"".join(out)
-
-
-_MARKS = re.compile(rb"(?<=[a-z])(?=[.,;:!?])|(?<=[.,;:!?])(?=[a-z])")
+        code = "H" if self.dtype.itemsize == 2 else "I"
+        # Words of plain letters are split no further and stay as they are, lower-cased; only the vocabulary matters.
+        simple = [text.isascii() and text.isalpha() for text in texts]
+        others = iter(self.tokenizer.encode_batch_fast([t for t, s in zip(texts, simple) if not s], add_special_tokens=False))
+        tokenize = self.tokenizer.model.tokenize
+        return [array(code, [token.id for token in tokenize(t.lower())] if s else next(others).ids).tobytes() for t, s in zip(texts, simple)]
+
+    def _ids_of(self, hashes: np.ndarray, texts: pa.Array) -> list[bytes]:
+        """Ids of different parts, most of them remembered from earlier texts."""
+        keys = hashes.tolist()
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        new = [i for i, key in enumerate(keys) if key not in self.known]
+        self.known.update(zip([keys[i] for i in new], self._encode(texts.take(pa.array(new, pa.int64())).to_pylist())))
+        return [self.known[key] for key in keys]
+
+    def __call__(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text as bytes; NULL has none."""
+        texts = pc.fill_null(texts, "")
+        for a, b in row_runs(texts):
+            some = texts.slice(a, b - a)
+            whole = pc.match_substring_regex(some, self.special, ignore_case=True)
+            plain = pc.if_else(whole, "", some)
+            words = _PARTS(plain)
+            distinct, at, number = np.unique(words.hashes, return_index=True, return_inverse=True)
+            parts = self._ids_of(distinct, pieces(text_bytes(plain)[0], words.starts[at], words.ends[at]))
+            ids = np.frombuffer(b"".join(parts), dtype=self.dtype)
+            sizes = np.array([len(part) for part in parts], dtype=np.int64) // self.dtype.itemsize
+            starts = (np.cumsum(sizes) - sizes)[number]
+            sizes = sizes[number]
+            ends = np.concatenate([[0], np.cumsum(sizes)])
+            ids = ids[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
+            limits = ends[words.first].tolist()
+            for i, is_whole in enumerate(whole.to_pylist()):
+                yield self._encode([some[i].as_py()])[0] if is_whole else ids[limits[i]:limits[i + 1]].tobytes()
+
+
+_PARTS = WordHasher(SPACED, left=~bytes_except(ascii_letters), right=~bytes_except(".,;:!?"))
 
 
 @cache
@@ -114,7 +135,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int, doc
         system.create_dir(path.rpartition("/")[0])
         with system.open_output_stream(path) as out:
             for batch in batches:
-                records = [encode(t or "") + end for t in batch["text"].to_pylist()]
+                records = [ids + end for ids in encode(batch["text"])]
                 frames, offsets = framed(records)
                 out.write(frames)
                 n_bytes = np.array([len(r) for r in records])

@@ -70,10 +70,13 @@ class Words(NamedTuple):
 
 
 class WordHasher:
-    """Splits texts into words of the bytes that ``is_word`` marks, by default with A-Z lower-cased."""
+    """Splits texts into words of the bytes that ``is_word`` marks, by default with A-Z lower-cased.
 
-    def __init__(self, is_word: np.ndarray, lower: bool = True):
-        self.is_word = is_word
+    Words also end between a byte that ``left`` marks and one that ``right`` marks, in either order.
+    """
+
+    def __init__(self, is_word: np.ndarray, lower: bool = True, left: np.ndarray | None = None, right: np.ndarray | None = None):
+        self.is_word, self.left, self.right = is_word, left, right
         codes = np.arange(256)
         if lower:
             codes[65:91] += 32
@@ -116,6 +119,11 @@ class WordHasher:
         before[cuts] = False
         after = np.concatenate([word[1:], [False]])
         after[cuts[cuts > 0] - 1] = False
+        if self.left is not None:
+            left, right = self.left[data], self.right[data]
+            apart = (left[:-1] & right[1:]) | (right[:-1] & left[1:])
+            before[1:] &= ~apart
+            after[:-1] &= ~apart
         starts, last = np.flatnonzero(word & ~before), np.flatnonzero(word & ~after)
         self._grow(len(data))
         values = self.values[data] * self.up[:len(data)]

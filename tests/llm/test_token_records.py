@@ -5,6 +5,7 @@ import random
 import struct
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -50,9 +51,10 @@ def test_words_give_the_ids_of_whole_texts():
     parts = ["don't", "it's", "'s", "''", "A", "Ab", "É", "é", "ß", "İ", "Σ", "9", "10", ",", ".", "!?", "...", "…", " ", "\n", " ", "　", "<|endoftext|>",
              "<|ENDOFTEXT|>", "|>", "_", "日本", "🙂", "́"]
     tokenizer, encode = Tokenizer.from_file(PATH), WordEncoder(PATH)
-    for _ in range(4000):
-        text = "".join(pick.choices(parts, k=pick.randrange(9)))
-        assert np.frombuffer(encode(text), encode.dtype).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+    texts = ["".join(pick.choices(parts, k=pick.randrange(9))) for _ in range(4000)]
+    for text, ids in zip(texts, encode(pa.array(texts)), strict=True):
+        assert np.frombuffer(ids, encode.dtype).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+    assert list(encode(pa.array([None, ""], pa.string()))) == [b"", b""]
 
 
 def test_round_trip_in_order_and_shuffled(spark, scratch_dir):
