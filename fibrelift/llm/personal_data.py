@@ -43,6 +43,12 @@ _WORDS = WordHasher(SPACED)
 _FACTORS = mixed(np.array([1, 2], dtype=_U)) | _U(1)
 
 
+def _small(digits: str) -> bool:
+    """Whether a number of any length is at most 255."""
+    digits = digits.lstrip("0")
+    return len(digits) < 3 or (len(digits) == 3 and digits <= "255")
+
+
 def _luhn(digits: str) -> bool:
     doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
     return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
@@ -64,7 +70,7 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     found = list(_emails(text))
     if not _DIGITS.search(text):
         return found
-    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(_small(part) for part in m[0].split("."))]
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 16 <= len(digits) <= 19 and _luhn(digits):
@@ -154,7 +160,8 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     comes last. A NULL or empty text has none.
     """
     rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    scanned = written(rows.mapInArrow(_scan, _SCANNED), "entities").withColumn("row", F.monotonically_increasing_id())
+    # The row number is written too: made anew at each read, it would depend on how the table is split then.
+    scanned = written(rows.mapInArrow(_scan, _SCANNED).withColumn("row", F.monotonically_increasing_id()), "entities")
     entities = scanned.select("row", F.explode("entities").alias("e")).select("row", "e.*")
     graph = written(entities.where("pattern is not null").groupBy("pattern", "name", "seed").agg(F.count(F.lit(1)).alias("n")), "pattern-graph")
     supported = graph.groupBy("pattern").agg(F.countDistinct("name").alias("names")).where(F.col("names") >= LEAST_SUPPORT)

@@ -31,14 +31,15 @@ SENSITIVE = {"password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "secret": 3,
              "apikey": 3, "auth": 2, "access": 1, "key": 2, "signing": 1, "encryption": 1, "session": 1}
 LEAST_SCORE = 4
 
-_LITERAL = r"""(?:"(?P<double>[^"\n]++)"|'(?P<single>[^'\n]++)'|(?P<bare>[A-Za-z0-9+/_.=-]++))"""
+#: A quoted literal may hold escaped quotes. Where that leads to no end, a backslash counts as any other character.
+_LITERAL = r"""(?:"(?P<double>(?:[^"\\\n]|\\.)++|[^"\n]++)"|'(?P<single>(?:[^'\\\n]|\\.)++|[^'\n]++)'|(?P<bare>[A-Za-z0-9+/_.=-]++))"""
 _ASSIGNMENT = re.compile(r"""
-    (?<![\w.-])["']?(?P<name>[A-Za-z_][\w.-]{0,80})["']?[\x20\t]*(?::=|=>|=|:)[\x20\t]*""" + _LITERAL, re.X | re.A)
+    (?<![\w.-])["']?(?P<name>[A-Za-z_][\w.-]*+)["']?[\x20\t]*(?::=|=>|=|:)[\x20\t]*""" + _LITERAL, re.X | re.A)
 #: One type, such as ``str``, ``Optional[str]``, ``string[]`` or ``&'static str``.
 _TYPE = r"""(?:&(?:'\w++[\x20\t]++)?)?["']?[A-Za-z_][\w.]*+["']?(?:[\[<][\w\x20\t.,|&?\[\]<>"']*+)?[?!]?"""
 #: ``name: type = literal``. What stands for the type may be a value too, so ``_ASSIGNMENT`` reads the same place.
 _ANNOTATED = re.compile(r"""
-    (?<![\w.-])(?P<name>[A-Za-z_][\w.-]{0,80})[?!]?[\x20\t]*+:[\x20\t]*+
+    (?<![\w.-])(?P<name>[A-Za-z_][\w.-]*+)[?!]?[\x20\t]*+:[\x20\t]*+
     """ + _TYPE + r"""(?:[\x20\t]*+[|&][\x20\t]*+""" + _TYPE + r""")*+[\x20\t]*+=(?![=>])[\x20\t]*+""" + _LITERAL, re.X | re.A)
 _PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", re.A)
 

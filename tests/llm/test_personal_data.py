@@ -25,6 +25,24 @@ def test_a_very_long_word_is_read_once():
     assert [k for k, _, _ in base_spans(text)] == ["email"]
 
 
+def test_addresses_may_have_very_many_digits():
+    zeros = "0" * 5000
+    address = f"10.{zeros}7.1.{zeros}255"
+    assert base_spans(f"at {address} now") == [("ip", 3, 3 + len(address))]
+    assert base_spans(f"at 10.{zeros}.1.{zeros}256 and 1{zeros}.1.1.1") == []
+
+
+def test_fixed_patterns_equal_plain_ones():
+    luhn = lambda d: sum((2 * int(c) - 9 * (int(c) > 4)) if i % 2 else int(c) for i, c in enumerate(reversed(d))) % 10 == 0
+    pick = random.Random(9)
+    for _ in range(20000):  # made-up numbers
+        text = "".join(pick.choices(["0", "4", "9", " ", "-", "+", "(", ".", "x", "49 30 1", "4000 0000 0000 0002"], k=pick.randrange(20)))
+        digits = lambda m: re.sub("[^0-9]", "", m[0])
+        cards = [[*m.span()] for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text) if 16 <= len(digits(m)) <= 19 and luhn(digits(m))]
+        phones = [[*m.span()] for m in re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text) if 8 <= len(digits(m)) <= 15]
+        assert [[s for k, *s in base_spans(text) if k == kind] for kind in ("card", "phone")] == [cards, phones], text
+
+
 def test_identifiers_have_any_length():
     for name in ("AB1234", "0x" + "52fA" * 10, "a1" * 1_000_000):  # made-up identifiers
         assert [m[0] for m in _IDENTIFIER.finditer(f"wallet address {name}, please")] == [name]
