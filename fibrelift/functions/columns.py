@@ -69,10 +69,6 @@ def near_form(c: Column | str) -> Column:
 PLACEHOLDER_MAC = "000000000000"
 
 
-def is_placeholder_mac(c: Column | str) -> Column:
-    return mac_normal_form(c) == PLACEHOLDER_MAC
-
-
 def nonempty_line(c: Column | str) -> Column:
     """A phone field holds a line when it is neither NULL, '' nor '0'."""
     x = col_of(c)

@@ -46,8 +46,3 @@ def lookup_first(df: DataFrame, on: Column | str, catalog: DataFrame, catalog_ke
     renamed = firsts.withColumnRenamed(catalog_key, "_lookup_key")
     key = F.col(on) if isinstance(on, str) else on
     return df.join(renamed, key == F.col("_lookup_key"), how).drop("_lookup_key")
-
-
-def smallest_non_null(df: DataFrame, key: str, value: str, alias: str | None = None) -> DataFrame:
-    """Per key, the smallest non-NULL value (NULL if the key has none)."""
-    return df.groupBy(key).agg(F.min(value).alias(alias or value))

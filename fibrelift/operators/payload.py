@@ -27,11 +27,6 @@ def empty_array(element_type: str = "string") -> Column:
     return F.array().cast(f"array<{element_type}>")
 
 
-def raw_json(text: Column) -> Column:
-    """Embed JSON text as a value (objects and ``[]`` alike) inside a payload struct."""
-    return F.parse_json(text)
-
-
 def payload_id(endpoint: Column, source_key: Column) -> Column:
     return F.sha2(F.concat_ws("\u001f", endpoint, source_key.cast("string")), 256)
 

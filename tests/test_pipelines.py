@@ -273,6 +273,17 @@ def test_cto_payload_ports_match_port_layout(spark, data_root):
     assert nested == flat_set
 
 
+def test_records_are_fetched_once_for_each_key(spark):
+    from fibrelift.operators.delivery import LoggedCollection, fetch_by_key
+
+    rows = spark.createDataFrame([(1, "a b"), (2, "a b"), (3, None), (4, "c")], "n int, name string")
+    live = fetch_by_key(rows, "name", "ctos?CTOName={key}", lambda method, endpoint, body: (200, json.dumps([{"id": endpoint}])), "array<struct<id:string>>")
+    assert {r["n"]: r["fetched"] and r["fetched"][0]["id"] for r in live.collect()} == {1: "ctos?CTOName=a+b", 2: "ctos?CTOName=a+b", 3: None, 4: "ctos?CTOName=c"}
+    logged = LoggedCollection(spark.createDataFrame([(2, "a b"), (1, "a b"), (3, None)], "pos int, name string"), "name")
+    found = fetch_by_key(rows, "name", "ctos?CTOName={key}", logged, "array<struct<pos:int>>")
+    assert {r["n"]: r["fetched"] and [x["pos"] for x in r["fetched"]] for r in found.collect()} == {1: [1, 2], 2: [1, 2], 3: None, 4: []}
+
+
 def test_report_run_writes_every_report(spark, data_root, scratch_dir):
     from datetime import datetime, timezone
 
@@ -312,11 +323,11 @@ def test_migration_run_resumes_without_resending(spark, data_root, scratch_dir):
     inv = Inventory.parquet(spark, f"{data_root}/sf0.001")
 
     def half(method, endpoint, body):
-        # Accepts every other payload by a stable property of its text.
-        return (201, "{}") if len(body or "") % 2 == 0 else (503, None)
+        # Accepts every other payload by a stable property of its text. Has no pages.
+        return (404, None) if method == "GET" else (201, "{}") if len(body) % 2 == 0 else (503, None)
 
     def accept_all(method, endpoint, body):
-        return 201, "{}"
+        return (404, None) if method == "GET" else (201, "{}")
 
     first = {r["stage"]: r for r in run_migration(inv, scratch_dir, half).collect()}
     second = {r["stage"]: r for r in run_migration(inv, scratch_dir, accept_all).collect()}
@@ -366,21 +377,6 @@ def test_one_run_fills_an_empty_target_and_a_rerun_sends_nothing(spark, scratch_
     assert sum(r["sent"] for r in again) == 0 and sum(r["skipped"] for r in again) == 4
 
 
-def test_live_pages_end_with_an_empty_one_or_a_repetition(spark):
-    from fibrelift.operators.exchange import LiveTarget
-
-    def paged(method, endpoint, body):
-        page = int(endpoint.split("=")[1])
-        return 200, json.dumps([{"id": page}] if page <= 70 else [])
-
-    def whole(method, endpoint, body):
-        return 200, '[{"id": 1}, {"id": 2}]'
-
-    pages = LiveTarget(paged, 2).fetch(spark, "ispmanager/vlan")
-    assert sorted(r["page"] for r in pages.where("body != '[]'").collect()) == list(range(1, 71))
-    assert [r["page"] for r in LiveTarget(whole, 2).fetch(spark, "ispmanager/vlan").collect()] == [1]
-
-
 def test_flat_tables_from_the_planning_database(spark, scratch_dir):
     from fibrelift.sources.planning import raw_schema, write_flat_tables
 
