@@ -43,3 +43,24 @@ def near_flag(compared: DataFrame, key: str, norm: Column, status: str = "status
     on = (F.col("_norm_null") == F.col("_f_null")) & (F.col("_norm_key") == F.col("_f_key"))
     return (c.join(sides, on, "left").withColumn(out, out_col)
             .drop("_norm_null", "_norm_key", "_f_null", "_f_key", "_form_in_s", "_form_in_t"))
+
+
+def _with_deletions(texts: DataFrame, name: str, most: int) -> DataFrame:
+    """(name, rest): each text with every rest that up to ``most`` deleted characters leave."""
+    rests = found = texts.select(F.col(name), F.col(name).alias("rest")).distinct()
+    for _ in range(most):
+        cut = F.expr("transform(sequence(1, char_length(rest)), i -> concat(substr(rest, 1, i - 1), substr(rest, i + 1)))")
+        rests = rests.where("rest != ''").select(name, F.explode(F.array_distinct(cut)).alias("rest")).distinct()
+        found = found.unionByName(rests)
+    return found.distinct()
+
+
+def similar_texts(left: DataFrame, right: DataFrame, column: str, max_edits: int = 1) -> DataFrame:
+    """(left, right, edits) for all pairs of texts that at most ``max_edits`` edits turn into each other.
+
+    Two such texts leave the same rest when each loses at most that many characters, so they meet in an equi-join on
+    the rests. A rest is nearly a whole text, so few others share it, whatever prefixes the texts have in common.
+    """
+    sides = [_with_deletions(df.select(F.col(column).alias(name)), name, max_edits) for df, name in ((left, "left"), (right, "right"))]
+    pairs = sides[0].join(sides[1], "rest").select("left", "right").distinct()
+    return pairs.withColumn("edits", F.levenshtein("left", "right")).where(F.col("edits") <= max_edits)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from fibrelift.functions.columns import (code_normal_form, generate_ports, iso_created_date, lenient_number,
                                          near_form, port_count, splitter_balancing, splitter_type, trailing_number)
-from fibrelift.operators.compare import compare_keys, near_flag
+from fibrelift.operators.compare import compare_keys, near_flag, similar_texts
 from fibrelift.operators.lookup import first_per_key
 from fibrelift.operators.payload import empty_array, json_body, null
 from fibrelift.operators.reshape import ordered_page
+from fibrelift.operators.sinks import checkpointed
 from fibrelift.sources.inventory import Inventory
 from fibrelift.sources.target import CTOS
 
@@ -191,15 +192,20 @@ def target_cto_ports(spark: SparkSession, data_dir: str) -> DataFrame:
     return target_ports(Inventory.parquet(spark, data_dir))
 
 
-def box_comparison(inv: Inventory) -> DataFrame:
-    """Source box codes against target box names: presence, near misses, copies and coordinate drift."""
+def _compared_boxes(inv: Inventory) -> DataFrame:
+    """Source box codes beside target box names, with the coordinates of both sides."""
     src = (deduped_boxes(inv).where(F.col("codigo").isNotNull())
            .select(F.col("codigo").alias("name"), "id_nap", lenient_number("latitude_text").alias("s_lat"),
                    lenient_number("longitude_text").alias("s_lon")))
     tgt = inv.target.first_by(CTOS, "name", ["id", "latitude", "longitude"]).select(
         "name", F.col("id").alias("cto_id"), F.col("copies").alias("target_copies"),
         F.col("latitude").alias("t_lat"), F.col("longitude").alias("t_lon"))
-    c = near_flag(compare_keys(src, tgt, "name"), "name", near_form(F.col("name")), out="near_name")
+    return compare_keys(src, tgt, "name")
+
+
+def box_comparison(inv: Inventory) -> DataFrame:
+    """Source box codes against target box names: presence, near misses, copies and coordinate drift."""
+    c = near_flag(_compared_boxes(inv), "name", near_form(F.col("name")), out="near_name")
     both = F.col("status") == "BOTH"
     return c.select("name", "status", "id_nap", "cto_id",
                     F.coalesce("target_copies", F.lit(0)).cast("bigint").alias("target_copies"), "near_name",
@@ -212,6 +218,26 @@ def reconcile_ctos(spark: SparkSession, data_dir: str) -> DataFrame:
     return box_comparison(Inventory.parquet(spark, data_dir))
 
 
+def mistyped_boxes(inv: Inventory, max_edits: int = 1) -> DataFrame:
+    """Pairs of a box known only to the target and one known only to the source whose codes differ by typing errors.
+
+    Codes are compared by their letters and digits, upper-cased. ``edits`` counts characters to insert, delete or replace.
+    """
+    c = checkpointed(_compared_boxes(inv).where("status != 'BOTH'").withColumn("form", F.upper(F.regexp_replace("name", r"[^\p{L}\p{Nd}]", ""))))
+    source, target = (c.where((F.col("status") == status) & (F.col("form") != "")) for status in ("SOURCE_ONLY", "TARGET_ONLY"))
+    forms = similar_texts(source.select("form"), target.select("form"), "form", max_edits)
+    s = source.select(F.col("form").alias("left"), F.col("name").alias("source_name"), "id_nap", "s_lat", "s_lon")
+    t = target.select(F.col("form").alias("right"), F.col("name").alias("target_name"), "cto_id", "t_lat", "t_lon")
+    return forms.join(s, "left").join(t, "right").select(
+        "target_name", "source_name", "edits", "cto_id", "id_nap", (F.col("t_lat") - F.col("s_lat")).alias("lat_diff"),
+        (F.col("t_lon") - F.col("s_lon")).alias("lon_diff"))
+
+
+def match_mistyped_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boxes that only one side knows, paired where one typing error explains it."""
+    return mistyped_boxes(Inventory.parquet(spark, data_dir))
+
+
 def box_splitter_comparison(inv: Inventory) -> DataFrame:
     """For boxes on both sides, the splitter names each side has, with counts."""
     boxes = box_comparison(inv).where(F.col("status") == "BOTH").select(

@@ -1,121 +1,106 @@
 """Incremental snapshot: the current version of every page of every target collection.
 
-The response log is read as a stream, in any order. Per (endpoint, page) the stream keeps the latest
-usable fetch in its state (an aggregation with no watermark: every answer of a migration falls in one
-day and none may be dropped as late). Each micro-batch upserts the pages it changed into a versioned
-page table, so the final table equals the batch result over the whole log, and a restart from the
-checkpoint resumes where it stopped. The state holds one body per page (the latest usable one, needed
-to break ties on equal fetch times), so it is as large as the current snapshot, not the log.
+The response log is read as a stream, in any order. Each page has a state of its own with its latest usable fetch; no
+answer is too late, since all of a migration fall in one day. Only when a fetch replaces the one in the state
+does a row leave the stream, so a micro-batch writes the pages that it changed and nothing else. Rows of a page are
+numbered, and the one with the highest number is current. A restart goes on from the states and from the files that
+were committed with them.
+
+A state holds one body, which decides between fetches of the same time, so all states together are as large as the current
+snapshot, not as the log.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from fibrelift.sources.schemas import schema_of
 from fibrelift.sources.target import element_array, parses
 
 # An object fetched by its id is no page, so no endpoint counts as ending in one.
 _PAGED = ""
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
-PAGE_SCHEMA = "endpoint string, page bigint, fetched_at timestamp, elements bigint"
-
+#: ``no_page`` marks a collection without page numbers; its ``page_key`` is 0. Times are microseconds, which Python can't misread.
+CHANGE_SCHEMA = "endpoint string, no_page boolean, page_key bigint, change bigint, fetched_us bigint, elements bigint"
 
-def usable_page_updates(responses: DataFrame) -> DataFrame:
-    """Aggregate usable fetches per page to the latest one (ties: greater body) and count its elements."""
-    usable = responses.where((F.col("method") == "GET") & (F.col("status") == 200) & parses(F.col("body"))
-                             & element_array(F.col("body"), F.lit(_PAGED)).isNotNull())
-    latest = usable.groupBy("endpoint", "page").agg(F.max(F.struct("fetched_at", "body")).alias("w"))
-    return latest.select("endpoint", "page", F.col("w.fetched_at").alias("fetched_at"),
-                         F.size(element_array(F.col("w.body"), F.lit(_PAGED))).cast("bigint").alias("elements"))
 
-
-def latest_pages_batch(responses: DataFrame) -> DataFrame:
-    """The same result computed in one batch (the reference the stream must converge to)."""
-    return usable_page_updates(responses)
+def usable_fetches(responses: DataFrame) -> DataFrame:
+    """Fetches that hold a page, with the number of its elements."""
+    elements = element_array(F.col("body"), F.lit(_PAGED))
+    usable = responses.where((F.col("method") == "GET") & (F.col("status") == 200) & parses(F.col("body")) & elements.isNotNull())
+    return usable.select("endpoint", F.col("page").isNull().alias("no_page"), F.coalesce("page", F.lit(0)).alias("page_key"),
+                         F.unix_micros("fetched_at").alias("fetched_us"), "body", F.size(elements).cast("bigint").alias("elements"))
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
+def _as_pages(pages: DataFrame) -> DataFrame:
+    return pages.select("endpoint", F.when(~F.col("no_page"), F.col("page_key")).alias("page"), F.timestamp_micros("last.fetched_us").alias("fetched_at"), "last.elements")
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.getFileStatus(p).isDirectory()
+def latest_pages_batch(responses: DataFrame) -> DataFrame:
+    """(endpoint, page, fetched_at, elements) of the latest usable fetch of each page, in one batch."""
+    last = F.max(F.struct("fetched_us", "body", "elements")).alias("last")
+    return _as_pages(usable_fetches(responses).groupBy("endpoint", "no_page", "page_key").agg(last))
 
 
-def table_versions(spark: SparkSession, table_path: str) -> list[int]:
-    fs, p = _fs(spark, table_path)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v=") and fs.exists(
-                spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+class LatestFetch(StatefulProcessor):
+    """Keeps the latest fetch of one page and gives a row when it changes."""
 
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.latest = handle.getValueState("latest", "change bigint, fetched_us bigint, body string")
 
-def _version_path(table_path: str, version: int) -> str:
-    return f"{table_path}/v={version:012d}"
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        held = self.latest.get() if self.latest.exists() else None
+        change, *known = held or (0, None, None)
+        best = None
+        for row in rows:
+            if known[0] is None or (row.fetched_us, row.body) > tuple(known):
+                best, known = row, [row.fetched_us, row.body]
+        if best is not None:
+            self.latest.update((change + 1, *known))
+            yield Row(endpoint=best.endpoint, no_page=best.no_page, page_key=best.page_key, change=change + 1,
+                      fetched_us=best.fetched_us, elements=best.elements)
 
+    def close(self) -> None:
+        pass
 
-def read_page_table(spark: SparkSession, table_path: str, before: int | None = None) -> DataFrame:
-    """The latest complete version of the page table (optionally the latest one before an epoch)."""
-    versions = [v for v in table_versions(spark, table_path) if before is None or v < before]
-    if not versions:
-        return spark.createDataFrame([], PAGE_SCHEMA)
-    return spark.read.schema(PAGE_SCHEMA).parquet(_version_path(table_path, versions[-1]))
 
+def read_page_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current pages (endpoint, page, fetched_at, elements) from all changes written so far."""
+    last = F.max(F.struct("change", "fetched_us", "elements")).alias("last")
+    return _as_pages(spark.read.schema(CHANGE_SCHEMA).parquet(table_path).groupBy("endpoint", "no_page", "page_key").agg(last))
 
-def _upsert(table_path: str):
-    """The micro-batch writer: each epoch writes version ``v=<epoch>`` of the page table.
 
-    Versions this stream run wrote itself are deleted once a newer one has been built from them: when
-    epoch e starts, epoch e - 1 is committed, so only the version e reads (for a replay of e) and the
-    one e writes are kept. Storage stays at about two copies of the page table however long the
-    stream runs.
-    """
-    written: list[int] = []
-
-    def run(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        base = [v for v in table_versions(spark, table_path) if v < epoch_id]
-        current = read_page_table(spark, table_path, before=epoch_id)
-        keys = batch.select(F.col("endpoint").alias("_e"), F.col("page").alias("_p"))
-        kept = current.join(keys, (current["endpoint"] == keys["_e"]) & current["page"].eqNullSafe(keys["_p"]),
-                            "left_anti")
-        merged = kept.unionByName(batch.select("endpoint", "page", "fetched_at", "elements"))
-        # A replayed epoch rewrites its own version, so the upsert is idempotent.
-        merged.write.mode("overwrite").parquet(_version_path(table_path, epoch_id))
-        if epoch_id not in written:
-            written.append(epoch_id)
-        if base:
-            fs, _ = _fs(spark, table_path)
-            for v in [v for v in written if v < base[-1]]:
-                fs.delete(spark._jvm.org.apache.hadoop.fs.Path(_version_path(table_path, v)), True)
-                written.remove(v)
-
-    return run
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
 
 
 def start_latest_pages(spark: SparkSession, source_path: str, table_path: str, checkpoint_path: str,
                        available_now: bool = True, max_files_per_trigger: int | None = None,
                        reader=None) -> StreamingQuery:
-    """Start the stream from a folder of response-log Parquet files into the page table.
+    """Start the stream from a folder of response-log Parquet files into the table of changed pages.
 
     ``reader`` may carry extra source options (a file-name filter, for instance).
     """
     reader = (reader or spark.readStream).schema(schema_of("api_responses"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    updates = usable_page_updates(reader.parquet(source_path))
-    writer = (updates.writeStream.outputMode("update").foreachBatch(_upsert(table_path))
-              .option("checkpointLocation", checkpoint_path))
+    changes = (usable_fetches(reader.parquet(source_path)).groupBy("endpoint", "no_page", "page_key")
+               .transformWithState(LatestFetch(), CHANGE_SCHEMA, outputMode="Append", timeMode="None"))
+    writer = changes.writeStream.format("parquet").outputMode("append").option("path", table_path).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    # States with several variables need this store. A query keeps the settings that it was started with.
+    before = spark.conf.get(_STATE_STORE, None)
+    spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        return writer.start()
+    finally:
+        if before is None:
+            spark.conf.unset(_STATE_STORE)
+        else:
+            spark.conf.set(_STATE_STORE, before)

@@ -164,20 +164,23 @@ def test_stream_restart_converges_to_batch(spark, data_root, scratch_dir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
-def test_stream_keeps_few_table_versions(spark, data_root, scratch_dir):
-    from fibrelift.streaming.latest_pages import (latest_pages_batch, read_page_table, start_latest_pages,
-                                                  table_versions)
+def test_stream_writes_only_changed_pages(spark, scratch_dir):
+    from fibrelift.streaming.latest_pages import latest_pages_batch, read_page_table, start_latest_pages
 
-    responses = spark.read.schema(schema_of("api_responses")).parquet(f"{data_root}/odd/api_responses.parquet")
-    src = os.path.join(scratch_dir, "src")
-    responses.repartition(5).write.parquet(src)
-    table, ckpt = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "ckpt")
-    start_latest_pages(spark, src, table, ckpt, max_files_per_trigger=1).awaitTermination()
-    assert len([f for f in os.listdir(os.path.join(ckpt, "commits")) if f.isdigit()]) >= 3
-    assert 1 <= len(table_versions(spark, table)) <= 2
-    got = read_page_table(spark, table)
-    want = latest_pages_batch(responses)
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    at = lambda minute: datetime(2026, 1, 1, 0, minute)
+    get = lambda minute, page, body, status=200: (at(minute), "GET", "vlan", page, None, status, body)
+    batches = [[get(5, 1, "[1]"), get(5, 1, "[2, 2]"), get(6, 0, "[3]"), get(6, None, "[]")],
+               [get(4, 1, "[1, 1, 1]"), get(5, 1, "[2, 2]"), get(5, 1, "[1]"), get(9, 1, "[1", 200), get(9, 1, None, 0)],
+               [get(7, 1, "[1, 2, 3]"), get(8, None, "[4]")]]
+    src, table, ckpt = (os.path.join(scratch_dir, name) for name in ("src", "table", "ckpt"))
+    written = []
+    for i, batch in enumerate(batches):
+        spark.createDataFrame(batch, schema_of("api_responses")).coalesce(1).write.parquet(f"{src}/part={i}")
+        start_latest_pages(spark, src, table, ckpt).awaitTermination()
+        written.append(spark.read.parquet(table).count())
+        responses = spark.createDataFrame(sum(batches[:i + 1], []), schema_of("api_responses"))
+        assert sorted(read_page_table(spark, table).collect(), key=str) == sorted(latest_pages_batch(responses).collect(), key=str)
+    assert written == [3, 3, 5]
 
 
 def test_box_pages_are_disjoint_and_complete(spark, data_root):
