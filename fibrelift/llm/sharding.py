@@ -60,12 +60,18 @@ def interleave_shards(docs: DataFrame, shards: int = 40, doc_id: str = "doc_id",
     """Every row of ``docs`` with ``shard`` (0 to shards - 1) and ``slot``, its place in the shard from 0.
 
     The row counts of the shards differ by one at most; with fewer rows than shards, some stay empty. NULL
-    is a source of its own. Rows with equal id and text may swap places. Columns of ``docs`` called shard or
-    slot are replaced.
+    is a source of its own. Rows that repeat id and text, as mixtures have them, are shuffled on their own, so that
+    copies lie far apart; they may swap places in a rerun. Columns of ``docs`` called shard or slot are replaced.
     """
-    rows = docs.select(F.struct("*").alias("row"), source_key(F.col(source)).alias("key"),
-                       _mark(F.col(doc_id), F.col(text), seed).alias("mark"))
-    return _placed(rows, shards).select(*with_results("row", docs, {"shard": F.col("shard"), "slot": F.col("slot")}))
+    rows = written(docs.select(F.struct("*").alias("row"), source_key(F.col(source)).alias("key"), _mark(F.col(doc_id), F.col(text), seed).alias("mark"),
+                               F.monotonically_increasing_id().alias("number")), "shard-texts")
+    # Places are found for numbers alone; texts are moved once, at the end.
+    thin = rows.select("number", "key", "mark")
+    repeated = thin.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("mark", F.lit(True).alias("repeated"))
+    own = F.when(F.col("repeated"), F.xxhash64("mark", "number")).otherwise(F.col("mark"))
+    thin = thin.join(repeated, "mark", "left").select(F.col("number").alias("row"), "key", own.alias("mark"))
+    placed = _placed(written(thin, "shard-rows"), shards).withColumnRenamed("row", "number")
+    return rows.join(placed, "number").select(*with_results("row", docs, {"shard": F.col("shard"), "slot": F.col("slot")}))
 
 
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
