@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fibrelift.llm import decontamination, mixing, near_duplicates, quality_classifier, sharding
-from fibrelift.llm.frames import read_table, written
+from fibrelift.llm.frames import read_table, word_count, written
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -25,11 +25,15 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
     return near_duplicates.drop_near_duplicates(docs, percent=80)
 
 
+#: Words that a test item needs to speak against a document: shorter ones, such as "yes", stand in clean texts too.
+LEAST_ITEM_WORDS = 5
+
+
 def drop_test_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
     packed = docs.select(F.struct("*").alias("row"), "text")
-    found = decontamination.find_test_passages(packed, read_table(spark, data_dir, "benchmark"))
-    return found.where("not contaminated").select("row.*")
+    benchmark = read_table(spark, data_dir, "benchmark").where(word_count(F.col("text")) >= LEAST_ITEM_WORDS)
+    return decontamination.find_test_passages(packed, benchmark).where("not contaminated").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
