@@ -5,10 +5,10 @@ certain hash, so equal passages give equal chunks wherever they stand. Neighbour
 word less than the longest phrase, and a phrase belongs to the chunk that owns its first word, so each is
 counted once. Distinct chunks form a dictionary with their frequencies; phrases are counted inside it.
 
-A phrase is only as frequent as its parts. Before longer phrases are counted, the hashes of frequent single
-words, then of frequent pairs, mark the bits of a filter of fixed size. It holds back most rare phrases and
-no frequent one; a corpus with more frequent pairs than bits only lets more through. What is left is counted
-as text, so no hash decides a result.
+A phrase is only as frequent as its parts. So words are counted first, and chunks hold stretches of frequent words
+alone. Then the hashes of frequent phrases of two words, three and so on mark the bits of filters of a fixed size,
+which hold back most longer phrases that are rare and none that is frequent; a corpus with more frequent phrases than
+bits only lets more through. What is left is counted as text, so no hash decides a result.
 """
 
 from __future__ import annotations
@@ -45,40 +45,64 @@ def _lower(data: np.ndarray) -> np.ndarray:
     return np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
 
 
-def chunks(batches: Iterator[pa.RecordBatch], longest: int = LONGEST) -> Iterator[pa.RecordBatch]:
-    """(language, chunk, owned) for (language, text): the chunk's words, and how many of the first ones it owns."""
+def _language_words(batch: pa.RecordBatch, rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Hashes of words that differ between languages."""
+    return mixed(hashes ^ batch["language_key"].to_numpy().view(_U)[rows])
+
+
+def _word_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(language, phrase, hash, n) for each different word of neighbouring texts."""
+    for batch in batches:
+        for a, b in row_runs(batch["text"]):
+            part = batch.slice(a, b - a)
+            words = _WORDS(part["text"])
+            rows = np.repeat(np.arange(len(part)), np.diff(words.first))
+            hashes, at, n = _totals(_language_words(part, rows, words.hashes), np.ones(len(rows), dtype=np.int64))
+            found = pieces(_lower(text_bytes(part["text"])[0]), words.starts[at], words.ends[at])
+            yield pa.RecordBatch.from_arrays([part["language"].take(pa.array(rows[at])), found.cast(pa.string()), pa.array(hashes.view(np.int64)), pa.array(n)],
+                                             names=["language", "phrase", "hash", "n"])
+
+
+def chunks(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, longest: int = LONGEST) -> Iterator[pa.RecordBatch]:
+    """(language, chunk, owned): the words of each chunk, and how many of the first ones it owns.
+
+    Words that don't pass the filter ``frequent`` end a stretch; stretches of one word are left out.
+    """
     shared = longest - 1
     for batch in batches:
         for a, b in row_runs(batch["text"]):
             part = batch.slice(a, b - a)
             words = _WORDS(part["text"])
-            n = len(words.hashes)
+            data, _ = text_bytes(part["text"])
+            rows = np.repeat(np.arange(len(part)), np.diff(words.first))
+            at = np.flatnonzero(_passes(frequent, _language_words(part, rows, words.hashes)))
+            passed = np.cumsum(_ENDS[data])[words.starts[at]] if len(at) else at
+            new = (np.diff(passed, prepend=-1) != 0) | (np.diff(at, prepend=-2) != 1) | (np.diff(rows[at], prepend=-1) != 0)
+            alone = new & np.append(new[1:], True)
+            at, new = at[~alone], new[~alone]
+            n = len(at)
             if not n:
                 continue
-            data, _ = text_bytes(part["text"])
-            passed = np.cumsum(_ENDS[data])[words.starts]
-            new = np.diff(passed, prepend=-1) != 0
-            new[words.first[:-1][np.diff(words.first) > 0]] = True
-            # A window of words that lies in one piece and has the right hash starts a chunk too.
-            piece = np.cumsum(new)
+            hashes, starts, ends, rows = words.hashes[at], words.starts[at], words.ends[at], rows[at]
+            # A window of words that lies in one stretch and has the right hash starts a chunk too.
+            stretch = np.cumsum(new)
             starts_chunk = new.copy()
             whole = max(0, n - shared + 1)
-            if whole and shared:
-                window = mixed(sum(words.hashes[k:k + whole] * _FACTORS[k] for k in range(shared)))
-                starts_chunk[:whole] |= (window % _U(CHUNK_WORDS) == 0) & (piece[:whole] == piece[shared - 1:])
+            if whole:
+                window = mixed(sum(hashes[k:k + whole] * _FACTORS[k] for k in range(shared)))
+                starts_chunk[:whole] |= (window % _U(CHUNK_WORDS) == 0) & (stretch[:whole] == stretch[shared - 1:])
             first = np.flatnonzero(starts_chunk)
             after = np.append(first[1:], n)
             goes_on = np.append(~new[first[1:]], False)
             last = after + np.where(goes_on, shared, 0) - 1
             # Words with one space behind each, so that a chunk is one stretch of bytes.
-            sizes = words.ends - words.starts + 1
+            sizes = ends - starts + 1
             places = np.concatenate([[0], np.cumsum(sizes)])
-            source = np.repeat(words.starts - places[:-1], sizes) + np.arange(places[-1])
+            source = np.repeat(starts - places[:-1], sizes) + np.arange(places[-1])
             spaced = _lower(data[np.minimum(source, len(data) - 1)])
             spaced[places[1:] - 1] = 32
-            rows = np.searchsorted(words.first, first, side="right") - 1
             yield pa.RecordBatch.from_arrays(
-                [part["language"].take(pa.array(rows)), pieces(spaced, places[first], places[last + 1] - 1).cast(pa.string()),
+                [part["language"].take(pa.array(rows[first])), pieces(spaced, places[first], places[last + 1] - 1).cast(pa.string()),
                  pa.array(after - first, pa.int64())], names=["language", "chunk", "owned"])
 
 
@@ -108,7 +132,7 @@ class _Phrases:
         self.left = first[self.rows + 1] - first[self.rows] - place
         self.own = place < batch["owned"].to_numpy()[self.rows]
         self.copies = batch["copies"].to_numpy()
-        self.hashes = [mixed(self.words.hashes ^ batch["language_key"].to_numpy().view(_U)[self.rows])]
+        self.hashes = [_language_words(batch, self.rows, self.words.hashes)]
 
     def of(self, n_words: int) -> np.ndarray:
         """Hashes by first word. Where fewer words follow in the chunk, they mean nothing."""
@@ -119,11 +143,11 @@ class _Phrases:
         return self.hashes[n_words - 1]
 
     def maybe_frequent(self, n_words: int, filters: list[np.ndarray]) -> np.ndarray:
-        """Marks first words of phrases whose parts, up to the length of the last filter, all pass it."""
+        """Marks first words of phrases whose parts all pass. The filters are for phrases of 2 words, 3 and so on."""
         fits = self.left >= n_words
-        part = min(n_words, len(filters))
-        if part:
-            passing = _passes(filters[part - 1], self.of(part))
+        part = min(n_words, len(filters) + 1)
+        if part > 1:
+            passing = _passes(filters[part - 2], self.of(part))
             for k in range(n_words - part + 1):
                 fits[:len(fits) - k] &= passing[k:]
         return fits
@@ -142,21 +166,28 @@ def _totals(hashes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.nda
     return ordered[first], order[first], np.add.reduceat(weights[order], first) if len(order) else weights
 
 
+def _filter(frequent: DataFrame) -> np.ndarray:
+    """A filter that passes each ``hash`` of ``frequent``: ``FILTER_BITS`` decide its size, whatever the rows."""
+    places = frequent.select(F.shiftrightunsigned("hash", 64 - FILTER_BITS).alias("place"))
+    marked = places.groupBy(F.shiftright("place", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, int(place & 63)))").alias("bits")).toArrow()
+    bits = np.zeros(1 << (FILTER_BITS - 6), dtype="<i8")  # there is at most one row for each of these numbers
+    bits[marked["at"].to_numpy()] = marked["bits"].to_numpy()
+    return bits.view(np.uint8)
+
+
 def _frequent_parts(dictionary: DataFrame, n_words: int, filters: list[np.ndarray], least: int) -> np.ndarray:
     """A filter that passes every phrase of ``n_words`` with a frequency of at least ``least``."""
+    shared = dictionary.sparkSession.sparkContext.broadcast(filters)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _gathered(batches):
             phrases = _Phrases(batch)
-            at = np.flatnonzero(phrases.own & phrases.maybe_frequent(n_words, filters))
+            at = np.flatnonzero(phrases.own & phrases.maybe_frequent(n_words, shared.value))
             hashes, _, sums = _totals(phrases.of(n_words)[at], phrases.copies[phrases.rows[at]])
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(sums, pa.int64())], names=["hash", "n"])
 
-    frequent = dictionary.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    places = frequent.select(F.shiftrightunsigned("hash", 64 - FILTER_BITS).alias("place"))
-    marked = places.groupBy(F.shiftright("place", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, int(place & 63)))").alias("bits")).toArrow()
-    bits = np.zeros(1 << (FILTER_BITS - 6), dtype="<i8")  # there is at most one row for each of these numbers
-    bits[marked["at"].to_numpy()] = marked["bits"].to_numpy()
-    return bits.view(np.uint8)
+    counted = dictionary.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    return _filter(counted.where(F.col("n") >= least))
 
 
 def phrase_counts(docs: DataFrame, least: int, longest: int = LONGEST, text: str = "text", language: str = "lang") -> tuple[DataFrame, DataFrame]:
@@ -166,19 +197,25 @@ def phrase_counts(docs: DataFrame, least: int, longest: int = LONGEST, text: str
     lower-cased. NULL texts are empty; a NULL language is ``und``.
     """
     rows = docs.select(F.coalesce(F.col(language).cast("string"), F.lit("und")).alias("language"), F.col(text).alias("text"))
-    parsed = rows.mapInArrow(lambda batches: chunks(batches, longest), "language string, chunk string, owned long")
+    rows = rows.withColumn("language_key", F.xxhash64("language"))
+    words = rows.mapInArrow(_word_totals, "language string, phrase string, hash long, n long")
+    words = words.groupBy("language", "phrase").agg(F.first("hash").alias("hash"), F.sum("n").alias("n"))
+    words = written(words, "word-counts")
+    frequent_words = words.where(F.col("n") >= least)
+    known = docs.sparkSession.sparkContext.broadcast(_filter(frequent_words))
+    parsed = rows.mapInArrow(lambda batches: chunks(batches, known.value, longest), "language string, chunk string, owned long")
     dictionary = written(parsed.groupBy("language", "chunk", "owned").agg(F.count(F.lit(1)).alias("copies"))
                          .withColumn("language_key", F.xxhash64("language")), "chunk-dictionary")
     filters: list[np.ndarray] = []
-    for n_words in range(1, min(3, longest)):
+    for n_words in range(2, min(4, longest)):
         filters.append(_frequent_parts(dictionary, n_words, filters, least))
-    shared = docs.sparkSession.sparkContext.broadcast(filters)  # two filters of a fixed size
+    shared = docs.sparkSession.sparkContext.broadcast(filters)  # filters of a fixed size
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _gathered(batches):
             phrases = _Phrases(batch)
             data, _ = text_bytes(batch["chunk"])
-            for n_words in range(1, longest + 1):
+            for n_words in range(2, longest + 1):
                 at = np.flatnonzero(phrases.own & phrases.maybe_frequent(n_words, shared.value))
                 _, first, sums = _totals(phrases.of(n_words)[at], phrases.copies[phrases.rows[at]])
                 at = at[first]
@@ -190,8 +227,8 @@ def phrase_counts(docs: DataFrame, least: int, longest: int = LONGEST, text: str
 
     counted = dictionary.mapInArrow(count, "language string, phrase string, n_words int, n long")
     frequent = counted.groupBy("language", "phrase", "n_words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    totals = dictionary.groupBy("language").agg(F.sum(F.col("owned") * F.col("copies")).alias("n"))
-    return written(frequent, "frequent-phrases"), totals
+    frequent = frequent.unionByName(frequent_words.select("language", "phrase", F.lit(1).alias("n_words"), "n"))
+    return written(frequent, "frequent-phrases"), words.groupBy("language").agg(F.sum("n").alias("n"))
 
 
 def _words(first: int, n: int) -> Column:
