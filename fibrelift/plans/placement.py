@@ -1,9 +1,14 @@
-"""Which box a terminal without a patch could be connected to.
+"""Which box a terminal without a patch could be connected to, and which one it gets if all want one.
 
 The nearest box is searched in a grid over space. Positions are points on a sphere and cells are cubes, so
 neither poles nor the date line need care. Positions waiting for a box are grouped by small cells; from large
 cubes down to small ones, each group keeps those cubes that can hold the nearest box of any of its positions.
 At the end a position is compared with the few boxes in the cubes left, and the result is exact.
+
+Outlets are given out from short distances to long ones. Each step pairs the terminals and boxes still open up
+to a reach that keeps the pairs few, and settles them in rounds: a terminal gets its first choice if the box has
+an outlet for it even when all terminals that are nearer want one. After a step nobody open is within that reach
+of a free outlet, so the next one can reach farther.
 """
 
 from __future__ import annotations
@@ -22,19 +27,20 @@ EARTH_RADIUS = 6371000.0
 MOST_HALVINGS, STEP = 18, 3
 #: Boxes that share a box's cube, averaged over all boxes, at the size where the search ends.
 CELL_BOXES = 8
+#: Pairs that one step of giving out outlets may form for each open terminal and box, on average.
+STEP_PAIRS = 30
 
 _AXES = ("x", "y", "z")
 
 
 def free_outlets(inv: Inventory) -> DataFrame:
-    """(id_nap, free_outlets) of boxes with outlets that a splitter feeds and no terminal uses."""
+    """(id_nap, id_nap_salidas) of the outlets that a splitter feeds and no terminal uses."""
     used = inv["reservation_onu"].where("id_cross_port is not null").select("id_cross_port").distinct().withColumn("used", F.lit(True))
     patches = inv["cross_port"].select("id_cross_port", "id_splitter", "id_troncales_nap").join(used, "id_cross_port", "left")
     trunks = inv["troncales_nap"].where("id_nap_salidas is not null").select("id_troncales_nap", "id_nap_salidas")
     outlets = patches.join(trunks, "id_troncales_nap").groupBy("id_nap_salidas").agg(
         F.max(F.col("id_splitter").isNotNull()).alias("fed"), F.count("used").alias("uses")).where("fed and uses = 0")
-    return (inv["nap_salidas"].select("id_nap_salidas", "id_nap").join(outlets, "id_nap_salidas").groupBy("id_nap")
-            .agg(F.count(F.lit(1)).alias("free_outlets")))
+    return inv["nap_salidas"].select("id_nap_salidas", "id_nap").join(outlets, "id_nap_salidas").select("id_nap", "id_nap_salidas")
 
 
 def _located(df: DataFrame) -> DataFrame:
@@ -113,17 +119,112 @@ def nearest_boxes(positions: DataFrame, boxes: DataFrame) -> DataFrame:
     return best.select("lat", "lon", "best.box.id_nap", "best.distance_m", "best.box.free_outlets")
 
 
+def _free_boxes(inv: Inventory, outlets: DataFrame) -> DataFrame:
+    """(id_nap, lat, lon, free_outlets) of the boxes that have some of ``outlets`` and a usable position."""
+    counts = outlets.groupBy("id_nap").agg(F.count(F.lit(1)).alias("free_outlets"))
+    boxes = _located(inv["nap"].select("id_nap", "latitude", "longitude").join(counts, "id_nap"))
+    return boxes.where("usable").select("id_nap", "lat", "lon", "free_outlets")
+
+
+def _waiting_terminals(inv: Inventory) -> DataFrame:
+    """(id_reservation_onu, lat, lon, usable) of the terminals without a patch."""
+    waiting = inv["reservation_onu"].where(F.coalesce("id_cross_port", F.lit(0)) <= 0)
+    return _located(waiting.select("id_reservation_onu", "latitude", "longitude")).drop("latitude", "longitude")
+
+
 def boxes_for_waiting_terminals(inv: Inventory) -> DataFrame:
     """Every terminal without a patch, with the nearest box that has a free outlet; NULLs if it has no position."""
-    boxes = _located(inv["nap"].select("id_nap", "latitude", "longitude").join(free_outlets(inv), "id_nap")).where("usable")
-    terminals = _located(inv["reservation_onu"].where(F.coalesce("id_cross_port", F.lit(0)) <= 0)
-                         .select("id_reservation_onu", "latitude", "longitude"))
-    found = nearest_boxes(terminals.where("usable").select("lat", "lon"), boxes.select("id_nap", "lat", "lon", "free_outlets"))
+    terminals = _waiting_terminals(inv)
+    found = nearest_boxes(terminals.where("usable").select("lat", "lon"), _free_boxes(inv, free_outlets(inv)))
     key = [F.when(F.col("usable"), F.col(c)).alias(c) for c in ("lat", "lon")]
     return (terminals.select("id_reservation_onu", *key).join(found, ["lat", "lon"], "left")
             .select("id_reservation_onu", "id_nap", "distance_m", "free_outlets"))
 
 
+def _next_level(terminals: DataFrame, boxes: DataFrame, before: int) -> int | None:
+    """The largest cubes, larger than those after ``before`` halvings, that keep pairs few; None if a side is empty."""
+    levels = F.explode(F.array(*[F.struct(F.lit(n).alias("level"), _cell(n).alias("cell")) for n in range(before)])).alias("c")
+    sides = terminals.select(levels, F.lit(1).alias("t"), F.lit(0).alias("b")).unionByName(boxes.select(levels, F.lit(0).alias("t"), F.lit(1).alias("b")))
+    cells = sides.groupBy("c.level", "c.cell").agg(F.sum("t").cast("double").alias("t"), F.sum("b").cast("double").alias("b"))
+    sizes = cells.groupBy("level").agg(F.sum("t").alias("t"), F.sum("b").alias("b"), F.sum(F.col("t") * F.col("b")).alias("pairs")).collect()
+    if not sizes or not sizes[0]["t"] or not sizes[0]["b"]:
+        return None
+    # The surface of a sphere crosses about nine of the cubes around a cube, itself included.
+    few = [row["level"] for row in sizes if (9 if row["level"] else 1) * row["pairs"] <= STEP_PAIRS * (row["t"] + row["b"])]
+    return min(few, default=before - 1)
+
+
+def _pairs_within(terminals: DataFrame, boxes: DataFrame, level: int) -> DataFrame:
+    """Each terminal with each box at most as far away as a cube after ``level`` halvings is wide; all pairs for 0."""
+    around = boxes
+    if level:
+        for a in _AXES:
+            own = F.shiftright("c" + a, MOST_HALVINGS - level)
+            near = F.filter(F.sequence(own - 1, own + 1), lambda i: (i >= 0) & (i < 1 << level))
+            around = around.withColumn("n" + a, F.explode(near))
+        cell = F.shiftleft("nx", 42) + F.shiftleft("ny", 21) + F.col("nz")
+    else:
+        cell = _cell(0)
+    around = around.select(cell.alias("cell"), "id_nap", F.col("lat").alias("lat2"), F.col("lon").alias("lon2"), "free_outlets")
+    pairs = terminals.select(_cell(level).alias("cell"), "id_reservation_onu", "lat", "lon").join(around, "cell")
+    pairs = pairs.select("id_reservation_onu", "id_nap", _distance("lat", "lon", "lat2", "lon2").alias("distance_m"), "free_outlets")
+    # The unit cube is two radii wide. The small margin keeps rounding from cutting a pair off at the edge of a cube.
+    return pairs.where(F.col("distance_m") <= 2 * EARTH_RADIUS * 2.0 ** -level * (1 - 1e-9)) if level else pairs
+
+
+def _settled(pairs: DataFrame) -> DataFrame:
+    """The pairs that go together when nearer ones come first on both sides, found in rounds."""
+    terminal, box = Window.partitionBy("id_reservation_onu"), Window.partitionBy("id_nap")
+    rounds, left = [], pairs
+    while not rounds or not left.isEmpty():
+        choices = left.select("*", F.row_number().over(terminal.orderBy("distance_m", "id_nap")).alias("choice"))
+        places = choices.select("*", F.row_number().over(box.orderBy("distance_m", "id_reservation_onu")).alias("place"))
+        places = places.withColumn("settled", (F.col("choice") == 1) & (F.col("place") <= F.col("free_outlets")))
+        places = places.withColumn("free_outlets", F.col("free_outlets") - F.count_if("settled").over(box))
+        served = places.withColumn("served", F.max("settled").over(terminal))
+        after = checkpointed(served.where("settled or (not served and free_outlets > 0)").drop("choice", "place", "served"))
+        rounds.append(after.where("settled").select("id_reservation_onu", "id_nap", "distance_m"))
+        left = after.where("not settled").drop("settled")
+    return reduce(DataFrame.unionByName, rounds)
+
+
+def share_outlets(terminals: DataFrame, boxes: DataFrame) -> DataFrame:
+    """(id_reservation_onu, id_nap, distance_m): at most one box for each terminal, none beyond its free outlets.
+
+    ``terminals``: id_reservation_onu, lat, lon. ``boxes``: id_nap, lat, lon, free_outlets. Both sides prefer what is
+    nearer and, at equal distance, the smaller id. No terminal and box would both rather have each other than
+    what they got, and one side is used up.
+    """
+    terminals, boxes = checkpointed(_in_space(terminals)), checkpointed(_in_space(boxes))
+    steps, level = [], MOST_HALVINGS + 1
+    while level and (level := _next_level(terminals, boxes, level)) is not None:
+        found = checkpointed(_settled(_pairs_within(terminals, boxes, level)))
+        steps.append(found)
+        if level:
+            terminals = checkpointed(terminals.join(found, "id_reservation_onu", "left_anti"))
+            given = found.groupBy("id_nap").agg(F.count(F.lit(1)).alias("given"))
+            rest = F.col("free_outlets") - F.coalesce("given", F.lit(0))
+            boxes = checkpointed(boxes.join(given, "id_nap", "left").withColumn("free_outlets", rest).drop("given").where("free_outlets > 0"))
+    if not steps:
+        return terminals.join(boxes.select("id_nap"), F.lit(False)).select("id_reservation_onu", "id_nap", F.lit(0.0).alias("distance_m"))
+    return reduce(DataFrame.unionByName, steps)
+
+
+def outlets_for_waiting_terminals(inv: Inventory) -> DataFrame:
+    """Every terminal without a patch, with the outlet reserved for it; NULLs if it has no position or none is left."""
+    outlets, terminals = free_outlets(inv), _waiting_terminals(inv)
+    shared = share_outlets(terminals.where("usable").drop("usable"), _free_boxes(inv, outlets))
+    numbered = lambda df, *order: df.withColumn("n", F.row_number().over(Window.partitionBy("id_nap").orderBy(*order)))
+    reserved = numbered(shared, "distance_m", "id_reservation_onu").join(numbered(outlets, "id_nap_salidas"), ["id_nap", "n"])
+    return (terminals.select("id_reservation_onu").join(reserved, "id_reservation_onu", "left")
+            .select("id_reservation_onu", "id_nap", "id_nap_salidas", "distance_m"))
+
+
 def nearest_free_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each terminal still waiting for a patch, the nearest box with a free outlet."""
     return boxes_for_waiting_terminals(Inventory.parquet(spark, data_dir))
+
+
+def assign_free_outlets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An outlet for each terminal still waiting for a patch, near terminals first and none given twice."""
+    return outlets_for_waiting_terminals(Inventory.parquet(spark, data_dir))
