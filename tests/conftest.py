@@ -19,6 +19,14 @@ def spark():
     s.stop()
 
 
+@pytest.fixture
+def default_session(spark):
+    """A session in which nobody has set the number of shuffle partitions."""
+    own = spark.newSession()
+    own.conf.unset("spark.sql.shuffle.partitions")
+    return own
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]
