@@ -1,6 +1,7 @@
 """Places in an order, in sessions with Spark's own settings (all rows are made up for the tests)."""
 
 from fibrelift.plans.boxes import box_page
+from fibrelift.plans.reports import subscriber_page
 from fibrelift.plans.waves import migration_waves
 from fibrelift.sources.schemas import schema_of
 
@@ -25,3 +26,13 @@ def test_migration_waves_with_default_settings(default_session, scratch_dir):
         write_table(default_session, scratch_dir, table, *rows)
     waves = {(r.kind, r.id): (r.wave, r.place) for r in migration_waves(default_session, scratch_dir).collect()}
     assert waves == {("cabinet", 9): (1, 0), ("box", 5): (1, 1), ("terminal", 4): (1, 2), ("terminal", 6): (None, None)}
+
+
+def test_subscriber_page_with_default_settings(default_session, scratch_dir):
+    for table in ("onu_profile", "olt", "cross_port", "troncales_nap", "nap_salidas", "splitter", "forwarding_configuration"):
+        write_table(default_session, scratch_dir, table)
+    write_table(default_session, scratch_dir, "usuarios", {"id_usuarios": 1, "nombre": "Ana"})
+    write_table(default_session, scratch_dir, "reservation_onu", *[
+        {"id_reservation_onu": i, "id_usuarios": 2 if i == 3 else 1, "mac": f"M{i}"} for i in range(9, 0, -1)])
+    page = subscriber_page(default_session, scratch_dir, limit=2, offset=1).orderBy("rank").collect()
+    assert [(r.onu_id, r["rank"], r.mac, r.nombre) for r in page] == [(2, 1, "M2", "Ana"), (4, 2, "M4", "Ana")]
