@@ -1,9 +1,13 @@
-"""How long the files of a shuffle stay."""
+"""What is shuffled, and how long its files stay (all rows are made up for the tests)."""
 
+import re
 import time
 from pathlib import Path
 
+from fibrelift.plans.reports import subscriber_rows
 from fibrelift.session import shuffle_files_removed
+from fibrelift.sources.inventory import Inventory
+from fibrelift.sources.schemas import schema_of
 
 
 def shuffle_files(spark):
@@ -23,3 +27,27 @@ def test_shuffle_files_go_when_an_action_ends(spark):
             time.sleep(0.1)
         assert not left
     assert spark.conf.get(setting) == before
+
+
+def inventory(spark, **tables):
+    def table(name):
+        names = schema_of(name).fieldNames()
+        return spark.createDataFrame([tuple(r.get(n) for n in names) for r in tables.get(name, [])], schema_of(name))
+    return Inventory(spark, table)
+
+
+def test_wide_terminal_rows_are_shuffled_for_few_joins(spark):
+    own = spark.newSession()
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = subscriber_rows(inventory(own))._jdf.queryExecution().explainString(
+        own._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[.*wifi_ssid#", plan)
+    assert 1 <= len(moved) <= 3  # the terminals' own join, then their profile and head-end
+
+
+def test_repeated_terminals_stay_as_they_are(spark):
+    terminals = [{"id_reservation_onu": 1, "id_usuarios": 5, "mac": "A"}] * 2 + [
+        {"id_reservation_onu": 1, "id_usuarios": 6, "id_cross_port": 3, "mac": "B"}, {"id_reservation_onu": 2, "mac": "C"}]
+    users = [{"id_usuarios": 5, "nombre": "Ana"}, {"id_usuarios": 6, "nombre": "Eva"}]
+    rows = subscriber_rows(inventory(spark, reservation_onu=terminals, usuarios=users)).collect()
+    assert sorted((r.onu_id, r.mac, r.nombre) for r in rows) == [(1, "A", "Ana"), (1, "A", "Ana"), (1, "B", "Eva")]
