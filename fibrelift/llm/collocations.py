@@ -1,14 +1,15 @@
 """Collocations: phrases whose words stand together far more often than chance would put them.
 
-Phrases are counted by prefix-free parsing. Texts are cut into chunks wherever the next few words have a
-certain hash, so equal passages give equal chunks wherever they stand. Neighbouring chunks overlap by one
-word less than the longest phrase, and a phrase belongs to the chunk that owns its first word, so each is
-counted once. Distinct chunks form a dictionary with their frequencies; phrases are counted inside it.
-
-A phrase is only as frequent as its parts. So words are counted first, and chunks hold stretches of frequent words
-alone. Then the hashes of frequent phrases of two words, three and so on mark the bits of filters of a fixed size,
-which hold back most longer phrases that are rare and none that is frequent; a corpus with more frequent phrases than
-bits only lets more through. What is left is counted as text, so no hash decides a result.
+A phrase is only as frequent as its parts. So words are counted first, then the hashes of phrases of two words, three
+and so on, each time only those whose parts are frequent. Frequent ones mark the bits of filters of a fixed size, which
+hold back most longer phrases that are rare and none that is frequent; a corpus with more frequent phrases than bits
+only lets more through.
+
+What passes all filters is counted as text, by prefix-free parsing. Texts are cut into chunks: a phrase that may be
+frequent and can't be made longer, or a passage of such phrases, cut wherever the next few words have a certain hash, so
+equal passages give equal chunks wherever they stand. Neighbouring chunks may overlap, and a phrase belongs to the chunk
+that owns its first word, so each is counted once. Distinct chunks form a dictionary with their frequencies; phrases are
+counted inside it. The dictionary grows with the different frequent phrases, not with the text.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,83 +29,132 @@ from fibrelift.llm.word_hashes import WordHasher, bytes_except, mixed, pieces, r
 #: Characters that no phrase reaches over.
 PHRASE_ENDS = ".,;:!?\n\x0b\x0c\r"
 LONGEST = 5
-#: One place in so many starts a new chunk, on average.
+#: One place in so many starts a new chunk of a repeated passage, on average.
 CHUNK_WORDS = 32
 #: The filter of frequent parts has two to this power bits: 16 MB.
 FILTER_BITS = 27
 RANKING_GROUPS = 64
-#: Text that a task looks at together.
+#: Bytes of text that a task parses together; its arrays take many times as much memory.
+PARSED = 1 << 20
+#: Bytes of the dictionary that a task looks at together.
 TOGETHER = 16 << 20
 
 _U = np.uint64
 _WORDS = WordHasher(bytes_except(" \t" + PHRASE_ENDS))
 _ENDS = ~bytes_except(PHRASE_ENDS)
-_FACTORS = mixed(np.arange(1, 64, dtype=_U)) | _U(1)
+_FACTOR = mixed(np.zeros(1, dtype=_U) + _U(1)) | _U(1)
+#: Phrases are told apart by 40 bits of their hashes while filters are made: that is less to shuffle.
+_COUNTED_BITS = ~_U((1 << 24) - 1)
 
 
-def _lower(data: np.ndarray) -> np.ndarray:
-    return np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
+def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    places = hashes >> _U(64 - FILTER_BITS)
+    return (bits[places >> _U(3)] >> (places & _U(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _language_words(batch: pa.RecordBatch, rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Hashes of words that differ between languages."""
-    return mixed(hashes ^ batch["language_key"].to_numpy().view(_U)[rows])
+def _totals(hashes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct hash is found, and its sum of weights."""
+    order = np.argsort(hashes)
+    ordered = hashes[order]
+    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(order) else order
+    return order[first], np.add.reduceat(weights[order], first) if len(order) else weights
 
 
-def _word_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(language, phrase, hash, n) for each different word of neighbouring texts."""
+class _Phrases:
+    """All phrases in the texts of a batch, by first word. ``left`` words follow up to the next phrase end, itself included."""
+
+    def __init__(self, batch: pa.RecordBatch, text: str):
+        self.words = _WORDS(batch[text])
+        self.data, _ = text_bytes(batch[text])
+        n = len(self.words.hashes)
+        self.rows = np.repeat(np.arange(len(batch)), np.diff(self.words.first))
+        ends_passed = np.searchsorted(np.flatnonzero(_ENDS[self.data]), self.words.starts)
+        limits = np.append(np.flatnonzero((np.diff(ends_passed, prepend=-1) != 0) | (np.diff(self.rows, prepend=-1) != 0)), n)
+        self.left = np.repeat(limits[1:], np.diff(limits)) - np.arange(n)
+        # Hashes of words differ between languages.
+        self.hashes = [mixed(self.words.hashes ^ batch["language_key"].to_numpy().view(_U)[self.rows])]
+
+    def of(self, n_words: int) -> np.ndarray:
+        """Hashes by first word. Where fewer words are left, they mean nothing."""
+        while len(self.hashes) < n_words:
+            longer, k = self.hashes[-1].copy(), len(self.hashes)
+            longer[:-k] = mixed(longer[:-k] * _FACTOR + self.hashes[0][k:])
+            self.hashes.append(longer)
+        return self.hashes[n_words - 1]
+
+    def reach(self, filters: list[Broadcast]) -> np.ndarray:
+        """Words of the longest phrase whose parts all pass, by first word: at most one more than there are ``filters``.
+
+        The filters are for single words, phrases of 2 words and so on.
+        """
+        fits = np.ones(len(self.left), dtype=bool)
+        reach = np.zeros(len(fits), dtype=np.int64)
+        for n_words in range(1, len(filters) + 2):
+            if n_words > 1:
+                fits &= np.append(fits[1:], False) & (self.left >= n_words)
+            if n_words <= len(filters):
+                at = np.flatnonzero(fits)
+                fits[at] = _passes(filters[n_words - 1].value, self.of(n_words)[at])
+            reach += fits
+        return reach
+
+    def texts(self, first: np.ndarray, n_words: np.ndarray) -> pa.Array:
+        """The texts of phrases in lower case, with one space between words."""
+        limits = np.concatenate([[0], np.cumsum(n_words)])
+        at = np.repeat(first - limits[:-1], n_words) + np.arange(limits[-1])
+        starts, sizes = self.words.starts[at], self.words.ends[at] - self.words.starts[at] + 1
+        places = np.concatenate([[0], np.cumsum(sizes)])
+        source = np.repeat(starts - places[:-1], sizes) + np.arange(places[-1])
+        data = self.data[np.minimum(source, len(self.data) - 1)]
+        data = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
+        data[places[1:] - 1] = 32
+        return pieces(data, places[limits[:-1]], places[limits[1:]] - 1).cast(pa.string())
+
+
+def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Phrases]]:
     for batch in batches:
-        for a, b in row_runs(batch["text"]):
+        for a, b in row_runs(batch["text"], PARSED):
             part = batch.slice(a, b - a)
-            words = _WORDS(part["text"])
-            rows = np.repeat(np.arange(len(part)), np.diff(words.first))
-            hashes, at, n = _totals(_language_words(part, rows, words.hashes), np.ones(len(rows), dtype=np.int64))
-            found = pieces(_lower(text_bytes(part["text"])[0]), words.starts[at], words.ends[at])
-            yield pa.RecordBatch.from_arrays([part["language"].take(pa.array(rows[at])), found.cast(pa.string()), pa.array(hashes.view(np.int64)), pa.array(n)],
-                                             names=["language", "phrase", "hash", "n"])
+            phrases = _Phrases(part, "text")
+            if len(phrases.rows):
+                yield part, phrases
+
+
+def _word_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(language, phrase, n) for each different word of neighbouring texts."""
+    for part, words in _parsed(batches):
+        at, n = _totals(words.of(1), np.ones(len(words.rows), dtype=np.int64))
+        yield pa.RecordBatch.from_arrays([part["language"].take(pa.array(words.rows[at])), words.texts(at, np.ones_like(at)), pa.array(n)],
+                                         names=["language", "phrase", "n"])
+
+
+def _word_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array(_Phrases(batch, "phrase").of(1).view(np.int64))], names=["hash"])
 
 
-def chunks(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, longest: int = LONGEST) -> Iterator[pa.RecordBatch]:
+def chunks(batches: Iterator[pa.RecordBatch], filters: list[Broadcast]) -> Iterator[pa.RecordBatch]:
     """(language, chunk, owned): the words of each chunk, and how many of the first ones it owns.
 
-    Words that don't pass the filter ``frequent`` end a stretch; stretches of one word are left out.
+    Every phrase that starts with an owned word, has at most one word more than there are ``filters`` and lies in the
+    chunk passes them. Words that start no such phrase are owned by none.
     """
-    shared = longest - 1
-    for batch in batches:
-        for a, b in row_runs(batch["text"]):
-            part = batch.slice(a, b - a)
-            words = _WORDS(part["text"])
-            data, _ = text_bytes(part["text"])
-            rows = np.repeat(np.arange(len(part)), np.diff(words.first))
-            at = np.flatnonzero(_passes(frequent, _language_words(part, rows, words.hashes)))
-            passed = np.cumsum(_ENDS[data])[words.starts[at]] if len(at) else at
-            new = (np.diff(passed, prepend=-1) != 0) | (np.diff(at, prepend=-2) != 1) | (np.diff(rows[at], prepend=-1) != 0)
-            alone = new & np.append(new[1:], True)
-            at, new = at[~alone], new[~alone]
-            n = len(at)
-            if not n:
-                continue
-            hashes, starts, ends, rows = words.hashes[at], words.starts[at], words.ends[at], rows[at]
-            # A window of words that lies in one stretch and has the right hash starts a chunk too.
-            stretch = np.cumsum(new)
-            starts_chunk = new.copy()
-            whole = max(0, n - shared + 1)
-            if whole:
-                window = mixed(sum(hashes[k:k + whole] * _FACTORS[k] for k in range(shared)))
-                starts_chunk[:whole] |= (window % _U(CHUNK_WORDS) == 0) & (stretch[:whole] == stretch[shared - 1:])
-            first = np.flatnonzero(starts_chunk)
-            after = np.append(first[1:], n)
-            goes_on = np.append(~new[first[1:]], False)
-            last = after + np.where(goes_on, shared, 0) - 1
-            # Words with one space behind each, so that a chunk is one stretch of bytes.
-            sizes = ends - starts + 1
-            places = np.concatenate([[0], np.cumsum(sizes)])
-            source = np.repeat(starts - places[:-1], sizes) + np.arange(places[-1])
-            spaced = _lower(data[np.minimum(source, len(data) - 1)])
-            spaced[places[1:] - 1] = 32
-            yield pa.RecordBatch.from_arrays(
-                [part["language"].take(pa.array(rows[first])), pieces(spaced, places[first], places[last + 1] - 1).cast(pa.string()),
-                 pa.array(after - first, pa.int64())], names=["language", "chunk", "owned"])
+    longest = len(filters) + 1
+    for part, phrases in _parsed(batches):
+        reach = phrases.reach(filters)
+        heads = np.flatnonzero(reach > 1)
+        if not len(heads):
+            continue
+        size = reach[heads]
+        ends = heads + size
+        # A chunk goes on with what lies inside its last phrase, and beyond it where that has full length.
+        goes_on = (np.diff(heads) == 1) & ((size[:-1] == longest) | (ends[1:] == ends[:-1]))
+        goes_on &= (size[1:] < longest) | (mixed(phrases.of(longest)[heads[1:]]) % _U(CHUNK_WORDS) != 0)
+        starts = np.flatnonzero(np.append(True, ~goes_on))
+        last = np.append(starts[1:], len(heads)) - 1
+        first = heads[starts]
+        yield pa.RecordBatch.from_arrays([part["language"].take(pa.array(phrases.rows[first])), phrases.texts(first, ends[last] - first), pa.array(last - starts + 1)],
+                                         names=["language", "chunk", "owned"])
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,111 +172,62 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
 
 
-class _Phrases:
-    """Hashes of all phrases that the chunks of a batch own, by number of words."""
-
-    def __init__(self, batch: pa.RecordBatch):
-        self.words = _WORDS(batch["chunk"])
-        first = self.words.first
-        self.rows = np.repeat(np.arange(len(batch)), np.diff(first))
-        place = np.arange(len(self.rows)) - first[self.rows]
-        self.left = first[self.rows + 1] - first[self.rows] - place
-        self.own = place < batch["owned"].to_numpy()[self.rows]
-        self.copies = batch["copies"].to_numpy()
-        self.hashes = [_language_words(batch, self.rows, self.words.hashes)]
-
-    def of(self, n_words: int) -> np.ndarray:
-        """Hashes by first word. Where fewer words follow in the chunk, they mean nothing."""
-        while len(self.hashes) < n_words:
-            longer, k = self.hashes[-1].copy(), len(self.hashes)
-            longer[:-k] = mixed(longer[:-k] * _FACTORS[0] + self.words.hashes[k:])
-            self.hashes.append(longer)
-        return self.hashes[n_words - 1]
-
-    def maybe_frequent(self, n_words: int, filters: list[np.ndarray]) -> np.ndarray:
-        """Marks first words of phrases whose parts all pass. The filters are for phrases of 2 words, 3 and so on."""
-        fits = self.left >= n_words
-        part = min(n_words, len(filters) + 1)
-        if part > 1:
-            passing = _passes(filters[part - 2], self.of(part))
-            for k in range(n_words - part + 1):
-                fits[:len(fits) - k] &= passing[k:]
-        return fits
-
-
-def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    places = hashes >> _U(64 - FILTER_BITS)
-    return (bits[places >> _U(3)] >> (places & _U(7)).astype(np.uint8) & 1).astype(bool)
-
-
-def _totals(hashes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct hashes, where each is found first, and its sum of weights."""
-    order = np.argsort(hashes, kind="stable")
-    ordered = hashes[order]
-    first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(order) else order
-    return ordered[first], order[first], np.add.reduceat(weights[order], first) if len(order) else weights
-
-
-def _filter(frequent: DataFrame) -> np.ndarray:
+def _filter(frequent: DataFrame) -> Broadcast:
     """A filter that passes each ``hash`` of ``frequent``: ``FILTER_BITS`` decide its size, whatever the rows."""
     places = frequent.select(F.shiftrightunsigned("hash", 64 - FILTER_BITS).alias("place"))
     marked = places.groupBy(F.shiftright("place", 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, int(place & 63)))").alias("bits")).toArrow()
     bits = np.zeros(1 << (FILTER_BITS - 6), dtype="<i8")  # there is at most one row for each of these numbers
     bits[marked["at"].to_numpy()] = marked["bits"].to_numpy()
-    return bits.view(np.uint8)
+    return frequent.sparkSession.sparkContext.broadcast(bits.view(np.uint8))
 
 
-def _frequent_parts(dictionary: DataFrame, n_words: int, filters: list[np.ndarray], least: int) -> np.ndarray:
-    """A filter that passes every phrase of ``n_words`` with a frequency of at least ``least``."""
-    shared = dictionary.sparkSession.sparkContext.broadcast(filters)
+def _longer_filter(rows: DataFrame, filters: list[Broadcast], least: int) -> Broadcast:
+    """A filter for phrases of one word more than ``filters`` are for: it passes all that occur at least ``least`` times."""
+    n_words = len(filters) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _gathered(batches):
-            phrases = _Phrases(batch)
-            at = np.flatnonzero(phrases.own & phrases.maybe_frequent(n_words, shared.value))
-            hashes, _, sums = _totals(phrases.of(n_words)[at], phrases.copies[phrases.rows[at]])
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(sums, pa.int64())], names=["hash", "n"])
+        for _, phrases in _parsed(batches):
+            at = np.flatnonzero(phrases.reach(filters) == n_words)
+            hashes, n = np.unique(phrases.of(n_words)[at] & _COUNTED_BITS, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n, pa.int64())], names=["hash", "n"])
 
-    counted = dictionary.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    counted = rows.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
     return _filter(counted.where(F.col("n") >= least))
 
 
+def _counted_phrases(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
+    """(language, phrase, n_words, n) for the phrases of 2 to ``longest`` words that chunks own."""
+    for batch in _gathered(batches):
+        phrases = _Phrases(batch, "chunk")
+        own = np.arange(len(phrases.rows)) - phrases.words.first[phrases.rows] < batch["owned"].to_numpy()[phrases.rows]
+        copies = batch["copies"].to_numpy()[phrases.rows]
+        for n_words in range(2, longest + 1):
+            at = np.flatnonzero(own & (phrases.left >= n_words))
+            found, n = _totals(phrases.of(n_words)[at], copies[at])
+            at, sizes = at[found], np.full(len(found), n_words)
+            yield pa.RecordBatch.from_arrays(
+                [batch["language"].take(pa.array(phrases.rows[at])), phrases.texts(at, sizes), pa.array(sizes, pa.int32()), pa.array(n, pa.int64())],
+                names=["language", "phrase", "n_words", "n"])
+
+
 def phrase_counts(docs: DataFrame, least: int, longest: int = LONGEST, text: str = "text", language: str = "lang") -> tuple[DataFrame, DataFrame]:
     """Frequent phrases (language, phrase, n_words, n) and all words (language, n) of each language.
 
     Phrases have 1 to ``longest`` words and occur at least ``least`` times, overlaps included. A-Z are
     lower-cased. NULL texts are empty; a NULL language is ``und``.
     """
-    rows = docs.select(F.coalesce(F.col(language).cast("string"), F.lit("und")).alias("language"), F.col(text).alias("text"))
-    rows = rows.withColumn("language_key", F.xxhash64("language"))
-    words = rows.mapInArrow(_word_totals, "language string, phrase string, hash long, n long")
-    words = words.groupBy("language", "phrase").agg(F.first("hash").alias("hash"), F.sum("n").alias("n"))
+    key = F.xxhash64("language")
+    rows = docs.select(F.coalesce(F.col(language).cast("string"), F.lit("und")).alias("language"), F.col(text).alias("text")).withColumn("language_key", key)
+    words = rows.mapInArrow(_word_totals, "language string, phrase string, n long").groupBy("language", "phrase").agg(F.sum("n").alias("n"))
     words = written(words, "word-counts")
     frequent_words = words.where(F.col("n") >= least)
-    known = docs.sparkSession.sparkContext.broadcast(_filter(frequent_words))
-    parsed = rows.mapInArrow(lambda batches: chunks(batches, known.value, longest), "language string, chunk string, owned long")
-    dictionary = written(parsed.groupBy("language", "chunk", "owned").agg(F.count(F.lit(1)).alias("copies"))
-                         .withColumn("language_key", F.xxhash64("language")), "chunk-dictionary")
-    filters: list[np.ndarray] = []
-    for n_words in range(2, min(4, longest)):
-        filters.append(_frequent_parts(dictionary, n_words, filters, least))
-    shared = docs.sparkSession.sparkContext.broadcast(filters)  # filters of a fixed size
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _gathered(batches):
-            phrases = _Phrases(batch)
-            data, _ = text_bytes(batch["chunk"])
-            for n_words in range(2, longest + 1):
-                at = np.flatnonzero(phrases.own & phrases.maybe_frequent(n_words, shared.value))
-                _, first, sums = _totals(phrases.of(n_words)[at], phrases.copies[phrases.rows[at]])
-                at = at[first]
-                yield pa.RecordBatch.from_arrays(
-                    [batch["language"].take(pa.array(phrases.rows[at])),
-                     pieces(data, phrases.words.starts[at], phrases.words.ends[at + n_words - 1]).cast(pa.string()),
-                     pa.array(np.full(len(at), n_words), pa.int32()), pa.array(sums, pa.int64())],
-                    names=["language", "phrase", "n_words", "n"])
-
-    counted = dictionary.mapInArrow(count, "language string, phrase string, n_words int, n long")
+    filters = [_filter(frequent_words.withColumn("language_key", key).mapInArrow(_word_hashes, "hash long"))]
+    while len(filters) < longest - 1:
+        filters.append(_longer_filter(rows, list(filters), least))
+    parsed = rows.mapInArrow(lambda batches: chunks(batches, filters), "language string, chunk string, owned long")
+    dictionary = written(parsed.groupBy("language", "chunk", "owned").agg(F.count(F.lit(1)).alias("copies")), "chunk-dictionary")
+    counted = dictionary.withColumn("language_key", key).mapInArrow(lambda batches: _counted_phrases(batches, longest),
+                                                                    "language string, phrase string, n_words int, n long")
     frequent = counted.groupBy("language", "phrase", "n_words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     frequent = frequent.unionByName(frequent_words.select("language", "phrase", F.lit(1).alias("n_words"), "n"))
     return written(frequent, "frequent-phrases"), words.groupBy("language").agg(F.sum("n").alias("n"))

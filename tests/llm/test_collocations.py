@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+from fibrelift.llm import collocations as module
 from fibrelift.llm.collocations import collocations
 
 SCHEMA = "text string, lang string, n string, phrase string, language string"
@@ -44,3 +45,13 @@ def test_equals_a_count_of_all_phrases(spark):
 def test_no_texts_give_no_phrases(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
     assert collocations(spark.createDataFrame([(None,) * 5], SCHEMA), least=1).count() == 0
+
+
+def test_rare_phrases_of_frequent_words_stay_out_of_the_dictionary(spark, monkeypatch):
+    made, written = {}, module.written
+    monkeypatch.setattr(module, "written", lambda df, name: made.setdefault(name, written(df, name)))
+    pick = random.Random(5)
+    texts = [" ".join(f"w{pick.randrange(200)}" for _ in range(400)) + ". Wide area net" for _ in range(60)]
+    docs = spark.createDataFrame([(t, "en") for t in texts], "text string, lang string")
+    assert [(r.phrase, r.a) for r in collocations(docs, least=50).collect()] == [("wide area net", 60)]
+    assert [(r.chunk, r.copies) for r in made["chunk-dictionary"].collect()] == [("wide area net", 60)]
